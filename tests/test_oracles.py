@@ -4,6 +4,9 @@ import pytest
 
 from helpers import assert_matches_sql
 from pricelab.plans import cleaning as PC
+from pricelab.plans import explore as PX
+from pricelab.plans import feed as PF
+from pricelab.plans import profiling as PQ
 from pricelab.plans import series as PS
 
 CASES = {
@@ -28,6 +31,39 @@ CASES = {
     "decline_from_peak": (PS.decline_from_peak, PS.DECLINE_FROM_PEAK_SQL),
     "every_nth": (PS.every_nth, PS.EVERY_NTH_SQL),
     "head_tail_per_key": (PS.head_tail_per_key, PS.HEAD_TAIL_PER_KEY_SQL),
+    "daily_summary": (PX.daily_summary, PX.DAILY_SUMMARY_SQL),
+    "series_stats": (PX.series_stats, PX.SERIES_STATS_SQL),
+    "pivot_prices": (PX.pivot_prices, PX.PIVOT_PRICES_SQL),
+    "monthly_box_stats": (PX.monthly_box_stats, PX.MONTHLY_BOX_STATS_SQL),
+    "histogram": (PX.histogram, PX.HISTOGRAM_SQL),
+    "kernel_density": (PX.kernel_density, PX.KERNEL_DENSITY_SQL),
+    "coverage_matrix": (PX.coverage_matrix, PX.COVERAGE_MATRIX_SQL),
+    "top_states": (PX.top_states, PX.TOP_STATES_SQL),
+    "weekday_profile": (PX.weekday_profile, PX.WEEKDAY_PROFILE_SQL),
+    "monthly_profile": (PX.monthly_profile, PX.MONTHLY_PROFILE_SQL),
+    "season_by_year": (PX.season_by_year, PX.SEASON_BY_YEAR_SQL),
+    "month_coverage": (PX.month_coverage, PX.MONTH_COVERAGE_SQL),
+    "pair_correlation": (PX.pair_correlation, PX.PAIR_CORRELATION_SQL),
+    "pair_overlap": (PX.pair_overlap, PX.PAIR_OVERLAP_SQL),
+    "seasonal_decompose": (PX.seasonal_decompose, PX.SEASONAL_DECOMPOSE_SQL),
+    "classify_date_format": (PQ.classify_date_format, PQ.CLASSIFY_DATE_FORMAT_SQL),
+    "date_format_distribution": (PQ.date_format_distribution, PQ.DATE_FORMAT_DISTRIBUTION_SQL),
+    "date_parse_loss": (PQ.date_parse_loss, PQ.DATE_PARSE_LOSS_SQL),
+    "strict_vs_mixed_dates": (PQ.strict_vs_mixed_dates, PQ.STRICT_VS_MIXED_DATES_SQL),
+    "date_format_samples": (PQ.date_format_samples, PQ.DATE_FORMAT_SAMPLES_SQL),
+    "column_profile": (PQ.column_profile, PQ.COLUMN_PROFILE_SQL),
+    "numeric_profile": (PQ.numeric_profile, PQ.NUMERIC_PROFILE_SQL),
+    "duplicate_count": (PQ.duplicate_count, PQ.DUPLICATE_COUNT_SQL),
+    "invalid_price_audit": (PQ.invalid_price_audit, PQ.INVALID_PRICE_AUDIT_SQL),
+    "out_of_bounds_rows": (PQ.out_of_bounds_rows, PQ.OUT_OF_BOUNDS_ROWS_SQL),
+    "value_distribution": (PQ.value_distribution, PQ.VALUE_DISTRIBUTION_SQL),
+    "extreme_outliers": (PQ.extreme_outliers, PQ.EXTREME_OUTLIERS_SQL),
+    "key_profile": (PQ.key_profile, PQ.KEY_PROFILE_SQL),
+    "date_coverage": (PQ.date_coverage, PQ.DATE_COVERAGE_SQL),
+    "match_targets": (PQ.match_targets, PQ.MATCH_TARGETS_SQL),
+    "coerce_prices": (PF.coerce_prices, PF.COERCE_PRICES_SQL),
+    "normalize_labels": (PF.normalize_labels, PF.NORMALIZE_LABELS_SQL),
+    "feed_refresh_daily": (PF.feed_refresh_daily, PF.FEED_REFRESH_DAILY_SQL),
 }
 
 
