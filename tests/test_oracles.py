@@ -4,6 +4,7 @@ import pytest
 
 from helpers import assert_matches_sql
 from pricelab.plans import cleaning as PC
+from pricelab.plans import decisions as PD
 from pricelab.plans import explore as PX
 from pricelab.plans import feed as PF
 from pricelab.plans import profiling as PQ
@@ -64,6 +65,22 @@ CASES = {
     "coerce_prices": (PF.coerce_prices, PF.COERCE_PRICES_SQL),
     "normalize_labels": (PF.normalize_labels, PF.NORMALIZE_LABELS_SQL),
     "feed_refresh_daily": (PF.feed_refresh_daily, PF.FEED_REFRESH_DAILY_SQL),
+    "model_selection_job": (PD.model_selection_job, PD.MODEL_SELECTION_JOB_SQL),
+    "read_best_models_map": (PD.read_best_models_map, PD.READ_BEST_MODELS_MAP_SQL),
+    "best_model_error": (PD.best_model_error, PD.BEST_MODEL_ERROR_SQL),
+    "model_leaderboard": (PD.model_leaderboard, PD.MODEL_LEADERBOARD_SQL),
+    "noise_threshold": (PD.noise_threshold, PD.NOISE_THRESHOLD_SQL),
+    "price_signal": (PD.price_signal, PD.PRICE_SIGNAL_SQL),
+    "apply_policy": (PD.apply_policy, PD.APPLY_POLICY_SQL),
+    "decision_job": (PD.decision_job, PD.DECISION_JOB_SQL),
+    "forecast_summary": (PD.forecast_summary, PD.FORECAST_SUMMARY_SQL),
+    "ceiling_check": (PD.ceiling_check, PD.CEILING_CHECK_SQL),
+    "forecast_plausibility": (PD.forecast_plausibility, PD.FORECAST_PLAUSIBILITY_SQL),
+    "weekly_forecast": (PD.weekly_forecast, PD.WEEKLY_FORECAST_SQL),
+    "backtest_sma": (PD.backtest_sma, PD.BACKTEST_SMA_SQL),
+    "forecast_sma": (PD.forecast_sma, PD.FORECAST_SMA_SQL),
+    "forecast_naive": (PD.forecast_naive, PD.FORECAST_NAIVE_SQL),
+    "assign_tiers": (PD.assign_tiers, PD.ASSIGN_TIERS_SQL),
 }
 
 
