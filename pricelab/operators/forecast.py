@@ -11,10 +11,19 @@ series.
 
 from __future__ import annotations
 
+import json
+import os
+import tempfile
+import zipfile
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelab.operators.clean import join_on_keys
 from pricelab.operators.evaluate import sma_window
+from pricelab.operators.fitting import MODEL_FAMILY
 
 HORIZON = 56
 
@@ -30,6 +39,13 @@ LIMITED_SPAN_DAYS = 180
 PATH_COLUMNS = ["model", "step", "ds", "forecast", "lower", "upper"]
 
 
+def family_of(label):
+    """Spark expression: the model family of a candidate label column."""
+    fam = F.create_map(*[F.lit(x) for kv in MODEL_FAMILY.items() for x in kv])
+    return F.when(label.startswith("SMA"), F.lit("sma")).otherwise(
+        F.coalesce(F.try_element_at(fam, label), F.lit("unknown")))
+
+
 def _steps(horizon: int):
     return F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step")
 
@@ -82,3 +98,175 @@ def fit_partitions(spark: SparkSession) -> int:
     """Tasks for CPU-bound fitting: a few per core, so that adaptive
     coalescing of a small shuffle does not pack many fits into one task."""
     return max(8, spark.sparkContext.defaultParallelism * 4)
+
+
+# ------------------------------------------------------------ fitted models
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers of a local session
+    (once per application): the grouped fits run library code. On a cluster
+    the package is installed on the workers or passed with ``--py-files``,
+    so nothing is shipped from the driver's disk."""
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED or not sc.master.startswith("local"):
+        return
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    out = os.path.join(tempfile.mkdtemp(prefix="pricelab-pkg-"), "pricelab.zip")
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as z:
+        for base, _, files in os.walk(root):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(base, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(root)))
+    sc.addPyFile(out)
+    _SHIPPED.add(app)
+
+
+def _path_schema(keys: list[str]) -> str:
+    k = ", ".join(f"{c} string" for c in keys)
+    return (f"{k}, model string, status string, step int, ds date, forecast double, "
+            "lower double, upper double, params string")
+
+
+def _params_json(out: dict) -> str:
+    keep = {}
+    for k, v in out.items():
+        if k in ("forecast", "lower", "upper", "label"):
+            continue
+        if isinstance(v, (list, tuple, np.ndarray)):
+            keep[k] = [float(x) for x in v]
+        elif isinstance(v, (int, float, np.floating, np.integer)):
+            keep[k] = [float(v)]
+    return json.dumps(keep, sort_keys=True)
+
+
+def _fit_group(keys: list[str]):
+    """Grouped-map function: one series in, its candidates' paths out.
+
+    Input columns: keys, ``ds``, ``y``, ``_models`` (candidate labels),
+    ``_h`` (horizon in days) and ``_w`` (moving-average window or null).
+    A failed fit yields one row with its status and no step, so one bad
+    series or candidate never fails the job.
+    """
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        from pricelab.operators.fitting import fit_forecast
+
+        pdf = pdf.sort_values("ds")
+        key_vals = {k: pdf[k].iloc[0] for k in keys}
+        ds = pd.to_datetime(pdf["ds"]).to_numpy().astype("datetime64[D]")
+        days = ds.astype(np.int64)
+        y = pdf["y"].to_numpy(dtype=float)
+        horizon = int(pdf["_h"].iloc[0])
+        w = pdf["_w"].iloc[0]
+        sma_w = None if pd.isna(w) else int(w)
+        rows = []
+        for label in pdf["_models"].iloc[0]:
+            try:
+                if len(y) < 2 or horizon < 1:
+                    raise ValueError("insufficient_history")
+                out = fit_forecast(label, days, y, horizon, sma_w)
+                fc = np.asarray(out["forecast"], dtype=float)
+                lo = out.get("lower")
+                hi = out.get("upper")
+                params = _params_json(out)
+                for i in range(horizon):
+                    rows.append({**key_vals, "model": out["label"], "status": "ok", "step": i + 1,
+                                 "ds": (ds[-1] + np.timedelta64(i + 1, "D")).astype("datetime64[D]").item(),
+                                 "forecast": fc[i],
+                                 "lower": None if lo is None else float(lo[i]),
+                                 "upper": None if hi is None else float(hi[i]), "params": params})
+            except Exception as exc:  # a failed candidate becomes a status row
+                rows.append({**key_vals, "model": label, "status": str(exc)[:200] or type(exc).__name__,
+                             "step": None, "ds": None, "forecast": None, "lower": None, "upper": None,
+                             "params": None})
+        cols = [*keys, "model", "status", "step", "ds", "forecast", "lower", "upper", "params"]
+        out_df = pd.DataFrame(rows, columns=cols)
+        out_df["step"] = out_df["step"].astype("Int32")
+        return out_df
+    return fit
+
+
+def fit_paths(spark: SparkSession, s: DataFrame, keys: list[str], models, horizon=HORIZON,
+              sma_window_col=None) -> DataFrame:
+    """Fit the given candidates to every series of ``s`` and return their paths.
+
+    ``models`` is a list of labels or a Column holding each series' labels;
+    ``horizon`` an int or a Column (days past the series' last observation).
+    Rows are shuffled by series key into a fixed number of partitions so that
+    CPU-heavy fits spread over all cores.
+    """
+    ship_package(spark)
+    m = models if not isinstance(models, list) else F.array(*[F.lit(x) for x in models])
+    h = horizon if not isinstance(horizon, int) else F.lit(horizon)
+    w = sma_window_col if sma_window_col is not None else F.lit(None).cast("int")
+    prepared = s.select(*keys, "ds", "y", m.alias("_models"), h.cast("int").alias("_h"), w.cast("int").alias("_w"))
+    prepared = prepared.repartition(fit_partitions(spark), *keys)
+    return prepared.groupBy(*keys).applyInPandas(_fit_group(keys), _path_schema(keys))
+
+
+def series_with_tiers(s: DataFrame, keys: list[str]) -> DataFrame:
+    """Attach each series' history span, tier and candidate list."""
+    from pricelab.operators.series import gap_stats
+
+    tiers = assign_tiers(gap_stats(s, keys), keys)
+    return join_on_keys(s, tiers, keys, "inner")
+
+
+def backtest(spark: SparkSession, s: DataFrame, keys: list[str], test_frac: float = 0.2) -> DataFrame:
+    """Backtest each series' tier candidates on one chronological split.
+
+    Spark numbers the observations and cuts train from test; the grouped fit
+    sees only the training rows and forecasts through the last test date;
+    Spark then aligns the paths with the observed test dates (interpolated
+    days are never scored) and computes RMSE, MAE and MAPE per candidate.
+    A failed candidate has no score row; see ``backtest_status``.
+    """
+    from pricelab.operators.evaluate import align_predictions, forecast_metrics
+    from pricelab.operators.series import chronological_split
+
+    split = chronological_split(series_with_tiers(s, keys), keys, test_frac)
+    train = split.where(F.col("part") == "train")
+    test = split.where(F.col("part") == "test")
+    ends = (split.groupBy(*keys).agg(
+        F.max(F.when(F.col("part") == "train", F.col("ds"))).alias("_train_end"),
+        F.max("ds").alias("_last"), F.first("n_train").alias("_ntrain")))
+    ends = ends.withColumn("_h", F.datediff("_last", "_train_end")).where(F.col("_h") >= 1)
+    fit_in = join_on_keys(train, ends, keys, "inner").withColumn("_w", sma_window(F.col("_ntrain")))
+    models = F.transform("candidates", lambda c: F.when(c == "SMA", F.lit("SMA")).otherwise(c))
+    paths = fit_paths(spark, fit_in, keys, models, F.col("_h"), F.col("_w"))
+    ok = paths.where(F.col("status") == "ok").select(*keys, "model", "ds", "forecast")
+    scores = forecast_metrics(align_predictions(test, ok, keys), keys)
+    return (join_on_keys(scores, ends.select(*keys, F.col("_ntrain").alias("n_train")), keys, "inner")
+            .select(*keys, "model", "rmse", "mae", "mape", "n_train", "n_test"))
+
+
+def forecast_chosen(spark: SparkSession, s: DataFrame, best: DataFrame, keys: list[str],
+                    horizon: int = HORIZON, test_frac: float = 0.2) -> DataFrame:
+    """Refit each series' chosen model on its whole history and forecast
+    ``horizon`` days from the day after its last observation.
+
+    A series needs 2 observations. Where the chosen model is missing or its
+    fit fails, the path falls back to the naive last-value forecast, marked
+    in ``status``. The moving average reuses the window its training size
+    gave in the backtest.
+    """
+    from pyspark.sql import Window
+
+    n = F.count(F.lit(1)).over(Window.partitionBy(*keys))
+    with_n = s.withColumn("_n", n).where(F.col("_n") >= 2)
+    chosen = join_on_keys(with_n, best.select(*keys, "model"), keys, "left")
+    label = F.coalesce(F.col("model"), F.lit("Naive"))
+    w = F.when(label.startswith("SMA-"), F.split_part(label, F.lit("-"), F.lit(2)).try_cast("int"))
+    w = F.coalesce(w, sma_window(F.floor(F.col("_n") * F.lit(1.0 - test_frac))))
+    labels = F.array(F.when(label.startswith("SMA-"), F.lit("SMA")).otherwise(label), F.lit("Naive"))
+    chosen = chosen.select(*keys, "ds", "y", labels.alias("_labels"), w.alias("_wsel"))
+    paths = fit_paths(spark, chosen, keys, F.col("_labels"), horizon, F.col("_wsel"))
+    ok = paths.where(F.col("status") == "ok")
+    rank = F.when(F.col("model") == "Naive", 1).otherwise(0)
+    pick = (ok.withColumn("_r", F.dense_rank().over(Window.partitionBy(*keys).orderBy(rank)))
+            .where(F.col("_r") == 1).drop("_r"))
+    return pick.withColumn("status", F.when(F.col("model") == "Naive", "fallback").otherwise("ok"))
