@@ -93,21 +93,19 @@ def exact_percentile(df: DataFrame, keys: list[str], value: str, q: float,
     return counted.groupBy(*keys).agg(F.percentile(F.col(value), F.lit(q), F.col("_w")).alias(name))
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
+def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
+    """Equi-join on ``keys`` with nulls matching nulls, keeping the left key
+    columns. Both sides are aliased, so the same table may meet itself."""
+    lt, rt = left.alias("_l"), right.alias("_r")
     cond = None
     for k in keys:
-        c = left[k].eqNullSafe(right[k])
+        c = F.col(f"_l.`{k}`").eqNullSafe(F.col(f"_r.`{k}`"))
         cond = c if cond is None else cond & c
-    return cond
-
-
-def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
-    """Equi-join on ``keys`` with nulls matching nulls, keeping the left key columns."""
-    cond = _null_safe_on(left, right, keys)
-    joined = left.join(right, cond, how)
+    joined = lt.join(rt, cond, how)
     if how in ("left_semi", "left_anti", "semi", "anti", "leftsemi", "leftanti"):
         return joined
-    return joined.select(left["*"], *[right[c] for c in right.columns if c not in keys])
+    return joined.select(*[F.col(f"_l.`{c}`") for c in left.columns],
+                         *[F.col(f"_r.`{c}`") for c in right.columns if c not in keys])
 
 
 def outlier_thresholds(df: DataFrame, keys: list[str], q: float = 0.95, k: float = 5.0) -> DataFrame:

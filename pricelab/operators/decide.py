@@ -184,3 +184,66 @@ def weekly_forecast(paths: DataFrame, keys: list[str]) -> DataFrame:
         F.min("ds").alias("first_ds"), F.max("ds").alias("last_ds"), F.count(F.lit(1)).alias("steps"),
         F.avg("forecast").alias("mean_forecast"), F.avg("lower").alias("mean_lower"),
         F.avg("upper").alias("mean_upper"))
+
+
+def series_snapshot(s: DataFrame, keys: list[str]) -> DataFrame:
+    """Per series: latest date and price, 1/7/30-observation changes,
+    30-observation volatility and band, 52-week high and low and the
+    60-value sparkline. Every part is a bounded window or aggregate over the
+    series' daily rows."""
+    from pricelab.operators import series as SR
+
+    latest = SR.latest_values(s, keys, ["y"]).withColumnRenamed("y", "current_price")
+    ch = SR.price_changes(s, keys).groupBy(*keys).agg(
+        *[F.max(F.when(F.col("lag") == n, F.col("change_pct"))).alias(f"change_{n}_pct") for n in (1, 7, 30)])
+    vol = SR.recent_volatility(s, keys).withColumnRenamed("band", "volatility_band")
+    rng = SR.trailing_range(s, keys).withColumnsRenamed({"high": "high_52w", "low": "low_52w"})
+    spark_pts = SR.sparkline(s, keys).select(*keys, F.col("values").alias("sparkline"))
+    out = latest
+    for part in (ch, vol, rng, spark_pts):
+        out = join_on_keys(out, part, keys, "left")
+    return out
+
+
+def market_card(snapshot: DataFrame, tiers: DataFrame, decisions: DataFrame, summary: DataFrame,
+                plausibility: DataFrame, policy: DataFrame, keys: list[str]) -> DataFrame:
+    """The serving card per series.
+
+    A series without a decision shows ``Monitor`` with MAPE 0. What the card
+    shows of the forecast depends on the series:
+
+    * trend-only tier: no forecast at all;
+    * point estimate suppressed by policy: direction and the path's range only;
+    * otherwise: end forecast and band, move, threshold, direction and range.
+    """
+    d = decisions.select(*keys, "signal", "rationale", "model", "model_mape", "suppress_point_estimate",
+                         "forecast_end", "move_pct", "threshold_pct")
+    j = join_on_keys(snapshot, tiers.select(*keys, "tier"), keys, "left")
+    j = join_on_keys(j, d, keys, "left")
+    j = join_on_keys(j, summary.select(*keys, "end_lower", "end_upper", "path_min", "path_max"), keys, "left")
+    j = join_on_keys(j, plausibility.select(*keys, "direction"), keys, "left")
+    pol = policy.select(F.col("commodity").alias("_pc"), "note")
+    j = j.join(pol, j["commodity"] == pol["_pc"], "left").drop("_pc")
+    suppressed = F.coalesce(F.col("suppress_point_estimate"), F.lit(False))
+    no_forecast = F.coalesce(F.col("tier") == "trend_only", F.lit(False))
+    show_point = ~no_forecast & ~suppressed
+    show_shape = ~no_forecast
+    dbl = F.lit(None).cast("double")
+
+    def masked(name: str, show: Column) -> Column:
+        return F.when(show, F.col(name)).otherwise(dbl if name != "direction" else F.lit(None).cast("string"))
+
+    return j.select(
+        *keys, "tier", "last_date", "current_price", "change_1_pct", "change_7_pct", "change_30_pct",
+        "volatility_pct", "volatility_band", "high_52w", "low_52w", "sparkline",
+        F.coalesce("signal", F.lit("Monitor")).alias("signal"), "rationale", "model",
+        F.coalesce("model_mape", F.lit(0.0)).alias("model_mape"), suppressed.alias("suppressed"), "note",
+        masked("forecast_end", show_point).alias("forecast_end"),
+        masked("end_lower", show_point).alias("forecast_lower"),
+        masked("end_upper", show_point).alias("forecast_upper"),
+        masked("move_pct", show_point).alias("move_pct"),
+        masked("threshold_pct", show_point).alias("threshold_pct"),
+        masked("direction", show_shape).alias("direction"),
+        masked("path_min", show_shape).alias("forecast_min"),
+        masked("path_max", show_shape).alias("forecast_max"),
+    )
