@@ -262,7 +262,8 @@ def forecast_chosen(spark: SparkSession, s: DataFrame, best: DataFrame, keys: li
     label = F.coalesce(F.col("model"), F.lit("Naive"))
     w = F.when(label.startswith("SMA-"), F.split_part(label, F.lit("-"), F.lit(2)).try_cast("int"))
     w = F.coalesce(w, sma_window(F.floor(F.col("_n") * F.lit(1.0 - test_frac))))
-    labels = F.array(F.when(label.startswith("SMA-"), F.lit("SMA")).otherwise(label), F.lit("Naive"))
+    labels = F.array_distinct(F.array(F.when(label.startswith("SMA-"), F.lit("SMA")).otherwise(label),
+                                      F.lit("Naive")))
     chosen = chosen.select(*keys, "ds", "y", labels.alias("_labels"), w.alias("_wsel"))
     paths = fit_paths(spark, chosen, keys, F.col("_labels"), horizon, F.col("_wsel"))
     ok = paths.where(F.col("status") == "ok")
