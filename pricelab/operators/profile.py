@@ -233,19 +233,21 @@ def date_format_samples(df: DataFrame, col: str, order_by: list[Column], n: int
             .select("format_class", F.col("rank").cast("int").alias("rank"), F.col(col).alias("raw_value")))
 
 
-def inferred_format(df: DataFrame, col: str, order_by: list[Column]) -> Column:
-    """A scalar column: the shape class of the first non-null value by ``order_by``."""
+def inferred_format(df: DataFrame, col: str, order_cols: list[str]) -> Column:
+    """A scalar column: the shape class of the first non-null value in the
+    order of ``order_cols`` (ascending, nulls first)."""
     first = (df.where(F.col(col).isNotNull())
-             .agg(F.min_by(classify_date_format(F.col(col)), F.struct(*order_by)).alias("fmt")))
+             .agg(F.min_by(classify_date_format(F.col(col)), F.struct(*order_cols)).alias("fmt")))
     return first.scalar()
 
 
-def compare_date_parsers(df: DataFrame, col: str, order_by: list[Column], n: int = 10) -> DataFrame:
+def compare_date_parsers(df: DataFrame, col: str, order_cols: list[str], n: int = 10) -> DataFrame:
     """Failures (non-null values that do not parse) and up to ``n`` failing raw
-    values, first by ``order_by``, for the strict, mixed and inferred readings."""
-    fmt = inferred_format(df, col, order_by)
+    values, first in the order of ``order_cols``, for the strict, mixed and
+    inferred readings."""
+    fmt = inferred_format(df, col, order_cols)
     parsed = df.select(
-        F.col(col).alias("_raw"), F.struct(*order_by).alias("_ord"),
+        F.col(col).alias("_raw"), F.struct(*order_cols).alias("_ord"),
         F.array(
             F.struct(F.lit("strict").alias("parser"), parse_mdy_strict(F.col(col)).alias("_d")),
             F.struct(F.lit("mixed").alias("parser"), parse_mixed(F.col(col)).alias("_d")),

@@ -17,10 +17,14 @@ def _feed(spark, data_dir):
     return read_table(spark, data_dir, "quote_feed")
 
 
+def _landing_columns(df: DataFrame) -> list[str]:
+    """Landing time first, then every other column in table order."""
+    return ["ingested_at"] + [c for c in df.columns if c != "ingested_at"]
+
+
 def _landing_order(df: DataFrame) -> list:
-    """Landing time first, then every other column in table order (nulls first)."""
-    return [F.col("ingested_at").asc_nulls_first()] + [
-        F.col(c).asc_nulls_first() for c in df.columns if c != "ingested_at"]
+    """Landing order as sort keys, nulls first."""
+    return [F.col(c).asc_nulls_first() for c in _landing_columns(df)]
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +113,7 @@ def date_format_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_date_parsers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failures and sample failing values of strict, mixed and inferred date parsing."""
     feed = _feed(spark, data_dir)
-    return Q.compare_date_parsers(feed, DATE_COL, _landing_order(feed))
+    return Q.compare_date_parsers(feed, DATE_COL, _landing_columns(feed))
 
 
 def date_parse_loss(spark: SparkSession, data_dir: str) -> DataFrame:
