@@ -108,6 +108,27 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str =
                          *[F.col(f"_r.`{c}`") for c in right.columns if c not in keys])
 
 
+# Most rows a per-key table may have to be broadcast to every task of a
+# large scan; above it the join shuffles both sides.
+BROADCAST_MAX_ROWS = 100_000
+
+
+def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    Per-key tables derived from a large scan (thresholds, percentiles) are
+    usually tiny, but the optimizer estimates them at the size of their
+    input and would shuffle the large side. The table is checkpointed to the
+    session's checkpoint folder and counted, so the decision rests on its
+    real size and the join does not compute it again.
+    """
+    from pricelab.sources.workspace import shared_dir
+
+    shared_dir(df.sparkSession)
+    small = df.checkpoint(eager=True)
+    return F.broadcast(small) if small.count() <= max_rows else small
+
+
 def outlier_thresholds(df: DataFrame, keys: list[str], q: float = 0.95, k: float = 5.0) -> DataFrame:
     """Per key: the exact ``q`` percentile of modal prices and ``k`` times it."""
     p = exact_percentile(df, keys, "modal_price", q, "p95_modal")
@@ -118,11 +139,11 @@ def flag_outliers(df: DataFrame, keys: list[str], q: float = 0.95, k: float = 5.
     """Add ``flagged_price_outlier``: modal above ``k`` times the key's ``q`` percentile.
 
     The percentile is over all grades, after the zero rules. A null price is
-    never flagged and the flag is never null. The per-key thresholds are small
-    (one row per key), so adaptive execution turns the join back into a
-    broadcast join once it has measured them.
+    never flagged and the flag is never null. The per-key thresholds (one
+    row per key) are broadcast when their counted size allows, so the quotes
+    are never shuffled for the join.
     """
-    thr = outlier_thresholds(df, keys, q, k).select(*keys, "outlier_threshold")
+    thr = sized_broadcast(outlier_thresholds(df, keys, q, k).select(*keys, "outlier_threshold"))
     joined = join_on_keys(df, thr, keys, "left")
     return (joined.withColumn(
         "flagged_price_outlier",

@@ -20,7 +20,7 @@ from pricelab.functions.dates import (
     parse_mixed,
     parse_with_format_class,
 )
-from pricelab.operators.clean import exact_percentile, with_overall
+from pricelab.operators.clean import exact_percentile, sized_broadcast, with_overall
 
 NUMERIC = (T.DoubleType, T.FloatType, T.IntegerType, T.LongType, T.ShortType, T.DecimalType)
 
@@ -189,7 +189,7 @@ def extreme_outliers(quotes: DataFrame, keys: list[str], hi_factor: float = 3.0,
     (exact percentiles), their count and range; keys with none are omitted."""
     p01 = exact_percentile(quotes, keys, "modal_price", 0.01, "p01")
     p99 = exact_percentile(quotes, keys, "modal_price", 0.99, "p99")
-    thr = p01.join(p99, keys, "inner")
+    thr = sized_broadcast(p01.join(p99, keys, "inner"))
     j = quotes.select(*keys, "modal_price").join(thr, keys, "inner")
     ext = (F.col("modal_price") > hi_factor * F.col("p99")) | (F.col("modal_price") < lo_factor * F.col("p01"))
     x = j.where(ext)

@@ -105,7 +105,7 @@ def flag_outliers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     and the rows above it."""
     repaired = C.apply_zero_rules(common.raw_quotes(spark, data_dir))
     keys = common.NATIONAL_KEYS
-    thr = C.approx_outlier_thresholds(repaired, keys)
+    thr = C.sized_broadcast(C.approx_outlier_thresholds(repaired, keys))
     flagged = (repaired.join(thr.select(*keys, "threshold"), keys, "inner")
                .groupBy(*keys).agg(F.count_if(F.col("modal_price") > F.col("threshold")).alias("flagged_rows")))
     return thr.join(flagged, keys, "left").select(*keys, "p95_estimate", "threshold",
