@@ -114,19 +114,19 @@ BROADCAST_MAX_ROWS = 100_000
 
 
 def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
+    """``df`` as a broadcast table when it has at most ``max_rows`` rows.
 
     Per-key tables derived from a large scan (thresholds, percentiles) are
     usually tiny, but the optimizer estimates them at the size of their
-    input and would shuffle the large side. The table is checkpointed to the
-    session's checkpoint folder and counted, so the decision rests on its
-    real size and the join does not compute it again.
+    input and would shuffle the large side. One job computes the table and
+    stops reading after ``max_rows + 1`` rows: if it fits, those rows are
+    the broadcast side (a broadcast passes through the driver anyway), so
+    the join never recomputes it; if not, the join shuffles both sides.
     """
-    from pricelab.sources.workspace import shared_dir
-
-    shared_dir(df.sparkSession)
-    small = df.checkpoint(eager=True)
-    return F.broadcast(small) if small.count() <= max_rows else small
+    head = df.limit(max_rows + 1).collect()
+    if len(head) > max_rows:
+        return df
+    return F.broadcast(df.sparkSession.createDataFrame(head, df.schema))
 
 
 def outlier_thresholds(df: DataFrame, keys: list[str], q: float = 0.95, k: float = 5.0) -> DataFrame:
