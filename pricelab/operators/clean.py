@@ -184,8 +184,13 @@ def is_modelling_row(grade: str = BENCHMARK_GRADE) -> Column:
 
 
 def modelling_rows(clean: DataFrame, grade: str = BENCHMARK_GRADE) -> DataFrame:
-    """The clean quotes that feed the daily series."""
-    return clean.where(is_modelling_row(grade))
+    """The clean quotes that feed the daily series.
+
+    The grade test is a plain equality (a null grade fails it as well), so
+    the optimizer pushes it through the outlier join into the Parquet scan.
+    """
+    return (clean.where(F.col("grade") == grade)
+            .where(~F.col("flagged_price_outlier") & F.col("modal_price").isNotNull()))
 
 
 def modelling_row_counts(clean: DataFrame, keys: list[str], grade: str = BENCHMARK_GRADE) -> DataFrame:

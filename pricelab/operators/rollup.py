@@ -1,8 +1,17 @@
-"""Roll-ups of quotes into daily tables."""
+"""Roll-ups of quotes into daily tables.
+
+Every roll-up runs in two aggregations. The first counts the quotes of each
+(key, date, state, market, modal price) cell, with the sums the averages
+need; it is combined map-side, so a market holding a third of all quotes
+ships one row per distinct price of a day rather than its raw rows. The
+second aggregates those cells to the (key, date) grain: averages from sums,
+medians as count-weighted percentiles, distinct markets and states from
+sets bounded by the markets of one day. No task ever holds a key's raw rows.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelab.functions.numbers import round_half_even
@@ -13,34 +22,72 @@ DAILY_COLUMNS = [
 ]
 
 
-def daily_rollup(rows: DataFrame, keys: list[str], date_col: str = "price_date",
-                 approx_distinct: bool = False, rsd: float = 0.01) -> DataFrame:
-    """Per key and date: mean and median modal price, mean min and max (each
-    rounded to 2 places, halves to even), and distinct markets and states.
+def price_cells(rows: DataFrame, keys: list[str], date_col: str = "price_date",
+                min_col: Column | None = None, max_col: Column | None = None) -> DataFrame:
+    """Count quotes per (keys, date, state, market, modal price).
 
-    ``rows`` should already be the modelling rows. Market and state names are
-    counted as stored, so a trailing space or a different case is another
-    name, and one market name in two states counts once. Distinct counts use
-    a bounded set per (key, date) rather than count-distinct, which would
-    expand every input row once per distinct column before the shuffle; with
-    ``approx_distinct`` they use HyperLogLog++ sketches of relative error
-    ``rsd`` instead.
+    Carries ``_w`` (quotes), and the sum and count of non-null min and max
+    prices (``min_col`` / ``max_col`` override the columns read). Rows with
+    a null modal price form their own cell; the roll-ups above ignore them
+    as ``avg`` and ``median`` would. Missing ``state`` or ``market`` columns
+    are carried as nulls.
     """
+    cols = set(rows.columns)
+    geo = [F.col(c) if c in cols else F.lit(None).cast("string").alias(c)
+           for c in ("state", "market") if c not in keys]
+    mn = F.col("min_price") if min_col is None else min_col
+    mx = F.col("max_price") if max_col is None else max_col
+    return rows.groupBy(*keys, date_col, *geo, "modal_price").agg(
+        F.count(F.lit(1)).alias("_w"),
+        F.sum(mn).alias("_min_sum"), F.count(mn).alias("_min_n"),
+        F.sum(mx).alias("_max_sum"), F.count(mx).alias("_max_n"),
+    )
+
+
+def _cell_aggs() -> dict[str, Column]:
+    """Per-(key, date) aggregates over price cells, equal to the plain
+    aggregates over the quotes the cells count."""
+    priced = F.col("modal_price").isNotNull()
+    w = F.when(priced, F.col("_w"))
+    return {
+        "modal_price_avg": F.sum(F.col("modal_price") * w) / F.sum(w),
+        "modal_price_median": F.percentile(F.col("modal_price"), F.lit(0.5), F.col("_w")),
+        "min_price_avg": F.sum("_min_sum") / F.sum("_min_n"),
+        "max_price_avg": F.sum("_max_sum") / F.sum("_max_n"),
+    }
+
+
+def daily_from_cells(cells: DataFrame, keys: list[str], date_col: str = "price_date",
+                     approx_distinct: bool = False, rsd: float = 0.01) -> DataFrame:
+    """The national daily table from :func:`price_cells`; see :func:`daily_rollup`."""
     if approx_distinct:
         markets = F.approx_count_distinct("market", rsd)
         states = F.approx_count_distinct("state", rsd)
     else:
         markets = F.size(F.collect_set("market"))
         states = F.size(F.collect_set("state"))
-    out = rows.groupBy(*keys, date_col).agg(
-        round_half_even(F.avg("modal_price")).alias("modal_price_avg"),
-        round_half_even(F.median("modal_price")).alias("modal_price_median"),
-        round_half_even(F.avg("min_price")).alias("min_price_avg"),
-        round_half_even(F.avg("max_price")).alias("max_price_avg"),
+    aggs = _cell_aggs()
+    return cells.groupBy(*keys, date_col).agg(
+        *[round_half_even(aggs[c]).alias(c) for c in DAILY_COLUMNS[:4]],
         markets.cast("long").alias("markets_reporting"),
         states.cast("long").alias("states_reporting"),
     )
-    return out
+
+
+def daily_rollup(rows: DataFrame, keys: list[str], date_col: str = "price_date",
+                 approx_distinct: bool = False, rsd: float = 0.01) -> DataFrame:
+    """Per key and date: mean and median modal price, mean min and max (each
+    rounded to 2 places, halves to even), and distinct markets and states.
+
+    ``rows`` should already be the modelling rows. Market and state names are
+    counted as stored, so a trailing space or a different case is another
+    name, and one market name in two states counts once. Distinct counts use
+    a set per (key, date), bounded by the markets of that day; with
+    ``approx_distinct`` they use HyperLogLog++ sketches of relative error
+    ``rsd`` instead.
+    """
+    return daily_from_cells(price_cells(rows, keys, date_col), keys, date_col,
+                            approx_distinct, rsd)
 
 
 def daily_rollup_lenient(rows: DataFrame, keys: list[str], date_col: str = "price_date") -> DataFrame:
@@ -53,14 +100,13 @@ def daily_rollup_lenient(rows: DataFrame, keys: list[str], date_col: str = "pric
     cols = set(rows.columns)
     min_col = F.col("min_price") if "min_price" in cols else F.col("modal_price")
     max_col = F.col("max_price") if "max_price" in cols else F.col("modal_price")
+    cells = price_cells(rows, keys, date_col, min_col, max_col)
     states = (F.size(F.collect_set("state")).cast("long") if "state" in cols
               else F.lit(None).cast("long"))
-    return rows.groupBy(*keys, date_col).agg(
-        F.avg("modal_price").alias("modal_price_avg"),
-        F.median("modal_price").alias("modal_price_median"),
-        F.avg(min_col).alias("min_price_avg"),
-        F.avg(max_col).alias("max_price_avg"),
-        F.count(F.lit(1)).alias("markets_reporting"),
+    aggs = _cell_aggs()
+    return cells.groupBy(*keys, date_col).agg(
+        *[aggs[c].alias(c) for c in DAILY_COLUMNS[:4]],
+        F.sum("_w").alias("markets_reporting"),
         states.alias("states_reporting"),
     )
 

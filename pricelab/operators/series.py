@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelab.functions.numbers import safe_pct_change
+from pricelab.operators.rollup import price_cells
 
 
 def _w(keys: list[str], desc: bool = False):
@@ -28,9 +29,16 @@ def _whole(keys: list[str]):
 def market_series(rows: DataFrame, keys: list[str], date_col: str = "price_date") -> DataFrame:
     """Observed daily series per key: y is the median modal price of the day's
     modelling rows (unrounded); ``n_quotes`` counts them, repeats included."""
-    return rows.groupBy(*keys, F.col(date_col).alias("ds")).agg(
-        F.median("modal_price").alias("y"),
-        F.count(F.lit(1)).alias("n_quotes"),
+    return series_from_cells(price_cells(rows, keys, date_col), keys, date_col)
+
+
+def series_from_cells(cells: DataFrame, keys: list[str], date_col: str = "price_date") -> DataFrame:
+    """:func:`market_series` from counted price cells: the median is the
+    count-weighted percentile of the day's distinct prices, so a hot market's
+    day never gathers its raw quotes in one task."""
+    return cells.groupBy(*keys, F.col(date_col).alias("ds")).agg(
+        F.percentile(F.col("modal_price"), F.lit(0.5), F.col("_w")).alias("y"),
+        F.sum("_w").alias("n_quotes"),
     )
 
 

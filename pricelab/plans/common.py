@@ -46,10 +46,10 @@ def market_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def all_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Market series plus one national series per commodity with state and
     market null, as ``(commodity, state, market, ds, y)``. Both come from one
-    cleaning of the quotes."""
-    rows = C.modelling_rows(clean(spark, data_dir))
-    markets = SR.market_series(rows, SERIES_KEYS).select(*SERIES_KEYS, "ds", "y")
-    daily_table = R.daily_rollup(rows, NATIONAL_KEYS)
+    cleaning of the quotes and one count of its price cells."""
+    cells = R.price_cells(C.modelling_rows(clean(spark, data_dir)), NATIONAL_KEYS)
+    markets = SR.series_from_cells(cells, SERIES_KEYS).select(*SERIES_KEYS, "ds", "y")
+    daily_table = R.daily_from_cells(cells, NATIONAL_KEYS)
     nat = SR.observed_series(daily_table, NATIONAL_KEYS, "price_date", "modal_price_median").select(
         "commodity", F.lit(None).cast("string").alias("state"),
         F.lit(None).cast("string").alias("market"), "ds", "y")
