@@ -135,11 +135,16 @@ def numeric_profile(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
 
 def key_profile(quotes: DataFrame, keys: list[str], n_varieties: int = 10) -> DataFrame:
     """Per key: rows, date range, distinct states and markets, and the first
-    ``n_varieties`` distinct varieties in code-point order."""
+    ``n_varieties`` distinct varieties in code-point order.
+
+    Distinct states and markets are sizes of sets merged map-side, bounded by
+    the markets of a key, so the raw rows are not expanded once per distinct
+    column before the shuffle."""
     d = parse_mdy_strict(F.col("price_date"))
     base = quotes.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("rows"), F.min(d).alias("first_date"), F.max(d).alias("last_date"),
-        F.countDistinct("state").alias("states"), F.countDistinct("market").alias("markets"))
+        F.size(F.collect_set("state")).cast("long").alias("states"),
+        F.size(F.collect_set("market")).cast("long").alias("markets"))
     v = quotes.select(*keys, "variety").where(F.col("variety").isNotNull()).distinct()
     w = Window.partitionBy(*keys).orderBy("variety")
     first = (v.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n_varieties)
