@@ -135,15 +135,19 @@ def outlier_thresholds(df: DataFrame, keys: list[str], q: float = 0.95, k: float
     return p.withColumn("outlier_threshold", F.col("p95_modal") * F.lit(k))
 
 
-def flag_outliers(df: DataFrame, keys: list[str], q: float = 0.95, k: float = 5.0) -> DataFrame:
+def flag_outliers(df: DataFrame, keys: list[str], q: float = 0.95, k: float = 5.0,
+                  thresholds: DataFrame | None = None) -> DataFrame:
     """Add ``flagged_price_outlier``: modal above ``k`` times the key's ``q`` percentile.
 
     The percentile is over all grades, after the zero rules. A null price is
     never flagged and the flag is never null. The per-key thresholds (one
     row per key) are broadcast when their counted size allows, so the quotes
-    are never shuffled for the join.
+    are never shuffled for the join. A job that also reports the thresholds
+    passes the table it computed once as ``thresholds``.
     """
-    thr = sized_broadcast(outlier_thresholds(df, keys, q, k).select(*keys, "outlier_threshold"))
+    if thresholds is None:
+        thresholds = sized_broadcast(outlier_thresholds(df, keys, q, k))
+    thr = thresholds.select(*keys, "outlier_threshold")
     joined = join_on_keys(df, thr, keys, "left")
     return (joined.withColumn(
         "flagged_price_outlier",
@@ -161,17 +165,18 @@ def approx_outlier_thresholds(df: DataFrame, keys: list[str], q: float = 0.95, k
 
 
 def clean_quotes(raw: DataFrame, keys: list[str] | None = None, keep_rule_flags: bool = False,
-                 q: float = 0.95, k: float = 5.0) -> DataFrame:
+                 q: float = 0.95, k: float = 5.0, thresholds: DataFrame | None = None) -> DataFrame:
     """Raw batch quotes to the 11-column clean table; one output row per input row.
 
     The quote date is read as month/day/year and any null or unreadable date
     fails the job. Text columns pass unchanged; repeats and negative prices
-    stay.
+    stay. ``thresholds`` is an already computed :func:`outlier_thresholds`
+    table of the repaired quotes.
     """
     keys = keys or ["commodity"]
     typed = raw.withColumn("price_date", parse_mdy_or_fail(F.col("price_date")))
     repaired = apply_zero_rules(typed, keep_flags=keep_rule_flags)
-    flagged = flag_outliers(repaired, keys, q, k)
+    flagged = flag_outliers(repaired, keys, q, k, thresholds)
     extra = ["rule1", "rule2", "rule3", "rule4"] if keep_rule_flags else []
     return flagged.select(*CLEAN_COLUMNS, "flagged_price_outlier", *extra)
 

@@ -29,17 +29,24 @@ def clean_quotes_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
     leaves no committed output.
     """
     out_dir = out_dir or job_dir(spark, "clean_quotes")
-    clean = common.clean(spark, data_dir)
-    write_table(clean, f"{out_dir}/clean_quotes", order_by=EXPORT_ORDER)
+    thr, flagged = _flagged_with_thresholds(spark, data_dir)
+    write_table(flagged.select(*C.CLEAN_COLUMNS, "flagged_price_outlier"), f"{out_dir}/clean_quotes",
+                order_by=EXPORT_ORDER)
     stored = spark.read.parquet(f"{out_dir}/clean_quotes")
-    write_table(_audit_from_flagged(C.clean_quotes(common.raw_quotes(spark, data_dir),
-                                                   common.NATIONAL_KEYS, keep_rule_flags=True),
-                                    common.raw_quotes(spark, data_dir)),
-                f"{out_dir}/cleaning_audit")
+    write_table(_audit_from_flagged(flagged, thr), f"{out_dir}/cleaning_audit")
     return stored
 
 
-def _audit_from_flagged(flagged: DataFrame, raw: DataFrame) -> DataFrame:
+def _flagged_with_thresholds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The per-commodity outlier thresholds, computed once, and the clean
+    quotes with their zero-rule flags, flagged against those thresholds."""
+    raw = common.raw_quotes(spark, data_dir)
+    keys = common.NATIONAL_KEYS
+    thr = C.sized_broadcast(C.outlier_thresholds(C.apply_zero_rules(raw), keys))
+    return thr, C.clean_quotes(raw, keys, keep_rule_flags=True, thresholds=thr)
+
+
+def _audit_from_flagged(flagged: DataFrame, thr: DataFrame) -> DataFrame:
     keys = common.NATIONAL_KEYS
     checks = C.bounds_checks(flagged)
     counts = C.with_overall(flagged, keys, [
@@ -53,8 +60,7 @@ def _audit_from_flagged(flagged: DataFrame, raw: DataFrame) -> DataFrame:
         checks["above_max"].alias("above_max_rows"),
         F.count(F.lit(1)).alias("rows_out"),
     ])
-    thr = C.outlier_thresholds(C.apply_zero_rules(raw), keys)
-    out = counts.join(thr, keys, "left")
+    out = counts.join(thr.select(*keys, "p95_modal", "outlier_threshold"), keys, "left")
     return out.select(
         *keys, "rows_in", "rule1_rows", "rule2_rows", "rule3_rows", "rule4_rows",
         "p95_modal", "outlier_threshold", "flagged_rows", "below_min_rows", "above_max_rows",
@@ -65,9 +71,8 @@ def cleaning_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each cleaning rule changed, per commodity and overall (commodity null):
     rows hit by each zero rule at its turn, the outlier percentile and
     threshold, flagged rows and bounds violations."""
-    raw = common.raw_quotes(spark, data_dir)
-    flagged = C.clean_quotes(raw, common.NATIONAL_KEYS, keep_rule_flags=True)
-    return _audit_from_flagged(flagged, raw)
+    thr, flagged = _flagged_with_thresholds(spark, data_dir)
+    return _audit_from_flagged(flagged, thr)
 
 
 def daily_rollup_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
