@@ -23,24 +23,26 @@ DAILY_COLUMNS = [
 
 
 def price_cells(rows: DataFrame, keys: list[str], date_col: str = "price_date",
-                min_col: Column | None = None, max_col: Column | None = None) -> DataFrame:
-    """Count quotes per (keys, date, state, market, modal price).
+                min_col: Column | None = None, max_col: Column | None = None,
+                geo: tuple[str, ...] = ("state", "market")) -> DataFrame:
+    """Count quotes per (keys, date, ``geo`` columns, modal price).
 
-    Carries ``_w`` (quotes), and the sum and count of non-null min and max
+    Carries ``quotes``, and the sum and count of non-null min and max
     prices (``min_col`` / ``max_col`` override the columns read). Rows with
     a null modal price form their own cell; the roll-ups above ignore them
-    as ``avg`` and ``median`` would. Missing ``state`` or ``market`` columns
-    are carried as nulls.
+    as ``avg`` and ``median`` would. Missing ``geo`` columns are carried as
+    nulls. Cells of several inputs merge by adding their counts and sums, so
+    a store of cells can be rolled up again exactly.
     """
     cols = set(rows.columns)
-    geo = [F.col(c) if c in cols else F.lit(None).cast("string").alias(c)
-           for c in ("state", "market") if c not in keys]
+    geo_cols = [F.col(c) if c in cols else F.lit(None).cast("string").alias(c)
+                for c in geo if c not in keys]
     mn = F.col("min_price") if min_col is None else min_col
     mx = F.col("max_price") if max_col is None else max_col
-    return rows.groupBy(*keys, date_col, *geo, "modal_price").agg(
-        F.count(F.lit(1)).alias("_w"),
-        F.sum(mn).alias("_min_sum"), F.count(mn).alias("_min_n"),
-        F.sum(mx).alias("_max_sum"), F.count(mx).alias("_max_n"),
+    return rows.groupBy(*keys, date_col, *geo_cols, "modal_price").agg(
+        F.count(F.lit(1)).alias("quotes"),
+        F.sum(mn).alias("min_sum"), F.count(mn).alias("min_n"),
+        F.sum(mx).alias("max_sum"), F.count(mx).alias("max_n"),
     )
 
 
@@ -48,12 +50,12 @@ def _cell_aggs() -> dict[str, Column]:
     """Per-(key, date) aggregates over price cells, equal to the plain
     aggregates over the quotes the cells count."""
     priced = F.col("modal_price").isNotNull()
-    w = F.when(priced, F.col("_w"))
+    w = F.when(priced, F.col("quotes"))
     return {
         "modal_price_avg": F.sum(F.col("modal_price") * w) / F.sum(w),
-        "modal_price_median": F.percentile(F.col("modal_price"), F.lit(0.5), F.col("_w")),
-        "min_price_avg": F.sum("_min_sum") / F.sum("_min_n"),
-        "max_price_avg": F.sum("_max_sum") / F.sum("_max_n"),
+        "modal_price_median": F.percentile(F.col("modal_price"), F.lit(0.5), F.col("quotes")),
+        "min_price_avg": F.sum("min_sum") / F.sum("min_n"),
+        "max_price_avg": F.sum("max_sum") / F.sum("max_n"),
     }
 
 
@@ -97,16 +99,28 @@ def daily_rollup_lenient(rows: DataFrame, keys: list[str], date_col: str = "pric
     distinct non-null names. A missing min or max column falls back to the
     modal price; a missing state column gives null.
     """
+    return lenient_from_cells(lenient_cells(rows, keys, date_col), keys, date_col,
+                              "state" in rows.columns)
+
+
+def lenient_cells(rows: DataFrame, keys: list[str], date_col: str = "price_date") -> DataFrame:
+    """Price cells of the lenient roll-up, per (keys, date, state, modal price)."""
     cols = set(rows.columns)
     min_col = F.col("min_price") if "min_price" in cols else F.col("modal_price")
     max_col = F.col("max_price") if "max_price" in cols else F.col("modal_price")
-    cells = price_cells(rows, keys, date_col, min_col, max_col)
-    states = (F.size(F.collect_set("state")).cast("long") if "state" in cols
+    return price_cells(rows, keys, date_col, min_col, max_col, geo=("state",))
+
+
+def lenient_from_cells(cells: DataFrame, keys: list[str], date_col: str = "price_date",
+                       has_state: bool = True) -> DataFrame:
+    """:func:`daily_rollup_lenient` from its cells, which may come from many
+    inputs (a stream's micro-batches) and repeat a cell."""
+    states = (F.size(F.collect_set("state")).cast("long") if has_state
               else F.lit(None).cast("long"))
     aggs = _cell_aggs()
     return cells.groupBy(*keys, date_col).agg(
         *[aggs[c].alias(c) for c in DAILY_COLUMNS[:4]],
-        F.sum("_w").alias("markets_reporting"),
+        F.sum("quotes").alias("markets_reporting"),
         states.alias("states_reporting"),
     )
 

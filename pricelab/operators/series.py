@@ -37,8 +37,8 @@ def series_from_cells(cells: DataFrame, keys: list[str], date_col: str = "price_
     count-weighted percentile of the day's distinct prices, so a hot market's
     day never gathers its raw quotes in one task."""
     return cells.groupBy(*keys, F.col(date_col).alias("ds")).agg(
-        F.percentile(F.col("modal_price"), F.lit(0.5), F.col("_w")).alias("y"),
-        F.sum("_w").alias("n_quotes"),
+        F.percentile(F.col("modal_price"), F.lit(0.5), F.col("quotes")).alias("y"),
+        F.sum("quotes").alias("n_quotes"),
     )
 
 
