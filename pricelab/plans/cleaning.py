@@ -79,16 +79,48 @@ def daily_rollup_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Roll clean benchmark-grade quotes up into the national daily table and write it.
 
     Beside ``daily`` it writes ``modelling_exclusions``: rows excluded for
-    grade, flag and null modal, per commodity, reasons overlapping.
+    grade, flag and null modal, per commodity, reasons overlapping. Both come
+    from one pass over the quotes: the clean quotes are counted into price
+    cells tagged with the modelling filters and written as ``price_cells``.
+    Excluded quotes keep only their tags, so they collapse into a few cells
+    per commodity. The two outputs are then rolled up from that table.
     """
     out_dir = out_dir or job_dir(spark, "daily_rollup")
-    clean = common.clean(spark, data_dir)
-    write_table(C.modelling_row_counts(clean, common.NATIONAL_KEYS), f"{out_dir}/modelling_exclusions")
-    daily = R.daily_rollup(C.modelling_rows(clean), common.NATIONAL_KEYS)
+    keys = common.NATIONAL_KEYS
+    write_table(tagged_cells(common.clean(spark, data_dir), keys), f"{out_dir}/price_cells")
+    cells = spark.read.parquet(f"{out_dir}/price_cells")
+    write_table(exclusions_from_cells(cells, keys), f"{out_dir}/modelling_exclusions")
+    daily = R.daily_from_cells(cells.where(F.col("kept")), keys)
     write_table(daily, f"{out_dir}/daily", order_by=["commodity", "price_date"])
     return spark.read.parquet(f"{out_dir}/daily")
 
 
+FILTER_TAGS = ["non_faq", "flagged", "null_modal", "kept"]
+
+
+def tagged_cells(clean: DataFrame, keys: list[str], grade: str = C.BENCHMARK_GRADE) -> DataFrame:
+    """Price cells of the clean quotes, keyed also by the modelling filters
+    each quote fails (``non_faq``, ``flagged``, ``null_modal``) and by
+    ``kept``. Only kept quotes keep their date, place and prices."""
+    tags = clean.select(
+        *keys, "price_date", "state", "market", "modal_price", "min_price", "max_price",
+        (~F.coalesce(F.col("grade") == grade, F.lit(False))).alias("non_faq"),
+        F.col("flagged_price_outlier").alias("flagged"),
+        F.col("modal_price").isNull().alias("null_modal"))
+    tags = tags.withColumn("kept", ~F.col("non_faq") & ~F.col("flagged") & ~F.col("null_modal"))
+    detail = ["price_date", "state", "market", "modal_price", "min_price", "max_price"]
+    tags = tags.select(*keys, *FILTER_TAGS, *[F.when(F.col("kept"), F.col(c)).alias(c) for c in detail])
+    return R.price_cells(tags, [*keys, *FILTER_TAGS])
+
+
+def exclusions_from_cells(cells: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key: rows and rows failing each modelling filter, from tagged cells."""
+    def quotes_where(tag: str):
+        return F.sum(F.when(F.col(tag), F.col("quotes")).otherwise(F.lit(0))).cast("long").alias(tag)
+    return cells.groupBy(*keys).agg(F.sum("quotes").cast("long").alias("rows"),
+                                    *[quotes_where(t) for t in FILTER_TAGS])
+
+
 def daily_markets_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The national daily table with HyperLogLog++ distinct counts of markets
     and states, for keys too large for exact distinct sets."""
