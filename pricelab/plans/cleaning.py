@@ -31,7 +31,7 @@ def clean_quotes_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
     out_dir = out_dir or job_dir(spark, "clean_quotes")
     thr, flagged = _flagged_with_thresholds(spark, data_dir)
     write_table(flagged.select(*C.CLEAN_COLUMNS, "flagged_price_outlier"), f"{out_dir}/clean_quotes",
-                order_by=EXPORT_ORDER)
+                order_by=EXPORT_ORDER, split_ties=True)
     stored = spark.read.parquet(f"{out_dir}/clean_quotes")
     write_table(_audit_from_flagged(flagged, thr), f"{out_dir}/cleaning_audit")
     return stored

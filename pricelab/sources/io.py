@@ -13,14 +13,29 @@ from pyspark.sql import types as T
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", order_by: list[str] | None = None,
-                partition_by: list[str] | None = None, mode: str = "overwrite") -> str:
+                partition_by: list[str] | None = None, mode: str = "overwrite",
+                split_ties: bool = False) -> str:
     """Write ``df`` to ``path``, optionally globally ordered or partitioned.
 
     ``order_by`` sorts with a range-partitioned shuffle, so the part files
-    hold consecutive key ranges and read back in order.
+    hold consecutive key ranges and read back in order. A range boundary
+    cannot fall inside a run of equal sort keys, so a hot key (one market's
+    day, or many exact copies of a row) would be written by one task. With
+    ``split_ties`` the remaining columns and then a row id break the ties,
+    which refines the order without changing it and lets such a run spread
+    over several partitions. The row id follows the input's partitions, so
+    use it only on input read straight from files, where it is the same on
+    every retry.
     """
     if order_by:
-        df = df.orderBy(*[F.col(c).asc_nulls_last() for c in order_by])
+        keys = [F.col(c).asc_nulls_last() for c in order_by]
+        if split_ties:
+            rest = [F.col(c).asc_nulls_last() for c in df.columns if c not in order_by]
+            cols = df.columns
+            df = (df.withColumn("_row_id", F.monotonically_increasing_id())
+                  .orderBy(*keys, *rest, F.col("_row_id")).select(*cols))
+        else:
+            df = df.orderBy(*keys)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
