@@ -212,7 +212,7 @@ def texts_without_repeats(spark: SparkSession, docs: DataFrame, length: int = 40
     of a character that was cut in two are dropped."""
     others = [c for c in docs.columns if c not in (id_col, text_col)]
     cut = without_repeats(spark, docs, length, id_col, text_col, carry=others)
-    text = F.decode(F.col("kept"), "UTF-8")
+    text = F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "")
     return cut.select(*[F.col("doc_id").alias(c) if c == id_col else text.alias(c) if c == text_col
                         else F.col("rest")[c].alias(c) for c in docs.columns])
 
