@@ -16,6 +16,7 @@ from pricelab.sources.workspace import job_dir
 # Texts go through NumPy in slices of about this many bytes, so that a task's
 # memory follows the longest text and not the batch size.
 SLICE_BYTES = 1 << 20
+MAX_BROADCAST = 4_000_000
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -73,6 +74,14 @@ def with_text_column(df: DataFrame, text_col: str, name: str, make: Callable[[li
     return per_batch(df, add, T.StructType([*df.schema.fields, T.StructField(name, dtype)])), name
 
 
+def with_known(df: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose ``column`` is in the long column ``key`` of the stored
+    table ``keys``. Up to ``MAX_BROADCAST`` keys are sent to every executor, so
+    the dropped rows are never shuffled; more keys are joined by a shuffle."""
+    known = F.broadcast(keys) if keys.count() <= MAX_BROADCAST else keys
+    return df.join(known, df[column] == known["key"], "left_semi")
+
+
 def staged(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` to a new folder under the shared checkpoint folder and read
     it back: the lineage ends there, and no lost executor can take it along."""

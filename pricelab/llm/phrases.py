@@ -27,41 +27,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pricelab.llm.common import per_batch, staged
+from pricelab.llm.common import per_batch, staged, with_known
+from pricelab.llm.slices import Prints, covered
 from pricelab.sources.tables import read_table
 
 TRIGGER = 16  # bytes the rolling hash looks at
 PHRASE = 64  # mean bytes from one trigger to the next
-_RANDOM = np.random.default_rng(3)
-_BYTE = _RANDOM.integers(0, 1 << 64, 256, dtype=np.uint64)
-_BASE, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
-_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
-_POWERS = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+_BYTE = np.random.default_rng(3).integers(0, 1 << 64, 256, dtype=np.uint64)
 
 
-def _powers(n: int) -> list[np.ndarray]:
-    """The first ``n`` powers of the base and of its inverse modulo 2**64."""
-    if len(_POWERS[0]) < n:
-        for i, base in enumerate((_BASE, _INVERSE)):
-            steps = np.full(max(n, 1 << 20), base, np.uint64)
-            steps[0] = 1
-            _POWERS[i] = np.multiply.accumulate(steps)
-    return _POWERS
-
-
-class Prints:
-    """Fingerprints of any slice of a text from prefix sums of a polynomial."""
-
-    def __init__(self, text: str):
-        self.raw = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
-        self.sums = np.zeros(len(self.raw) + 1, np.uint64)
-        np.cumsum(_BYTE[self.raw] * _powers(len(self.raw) + 1)[0][:len(self.raw)], out=self.sums[1:])
-
-    def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """Of the slices from ``start`` to ``end``, their length included."""
-        value = (self.sums[end] - self.sums[start]) * _POWERS[1][start] + (end - start).astype(np.uint64)
-        value = (value ^ value >> np.uint64(32)) * _MIX
-        return (value ^ value >> np.uint64(29)).astype(np.int64)
+def _prints(text: str) -> Prints:
+    return Prints(_BYTE[np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)])
 
 
 def phrase_runs(prints: Prints, length: int) -> tuple[np.ndarray, ...]:
@@ -73,24 +49,24 @@ def phrase_runs(prints: Prints, length: int) -> tuple[np.ndarray, ...]:
     the trigger is further away. Starts without a trigger in reach form runs
     with core 0 and are compared one by one.
     """
-    n, half = len(prints.raw) - length + 1, length // 2
+    n, half = prints.n - length + 1, length // 2
     none = np.zeros(0, np.int64)
     if n < 1:
         return none, none, none, none
-    at = np.arange(len(prints.raw) - TRIGGER + 1)
+    at = np.arange(prints.n - TRIGGER + 1)
     hit = np.flatnonzero(prints.of(at, at + TRIGGER) % PHRASE == 0)
     before = np.concatenate(([-1], hit[:-1]))
     reach = length - TRIGGER
     near = (np.maximum(before + 1, hit - half), hit, hit)
     far = (np.maximum(before + 1, hit - reach), hit - half - 1, hit - half)
-    after = np.append(hit, len(prints.raw) + reach)
+    after = np.append(hit, prints.n + reach)
     alone = (np.append(before[:len(hit)], hit[-1] if len(hit) else -1) + 1, after - reach - 1, np.full(len(after), -1))
     first, last, core = (np.concatenate(c) for c in zip(near, far, alone))
     last = np.minimum(last, n - 1)
     real = first <= last
     first, last, core = first[real], last[real], core[real]
     start = np.maximum(core, 0)
-    key = np.where(core < 0, 0, prints.of(start, np.minimum(start + half, len(prints.raw))) | 1)
+    key = np.where(core < 0, 0, prints.of(start, np.minimum(start + half, prints.n)) | 1)
     return first, last, key, prints.of(first, last + length)
 
 
@@ -102,11 +78,11 @@ def repeated_spans(spark: SparkSession, keyed: DataFrame, length: int) -> DataFr
     """``doc_id``, ``h`` and ``spans``: pairs of first and last repeated start."""
 
     def cores(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = [phrase_runs(Prints(t), length)[2] for t in batch.column(2).to_pylist()]
+        found = [phrase_runs(_prints(t), length)[2] for t in batch.column(2).to_pylist()]
         return pa.RecordBatch.from_arrays([pa.array(np.concatenate(found))], ["core"])
 
     def runs(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = [phrase_runs(Prints(t), length) for t in batch.column(2).to_pylist()]
+        found = [phrase_runs(_prints(t), length) for t in batch.column(2).to_pylist()]
         row = pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found]))
         first, last, core, seen = (np.concatenate(c) for c in zip(*found))
         return pa.RecordBatch.from_arrays(
@@ -119,7 +95,7 @@ def repeated_spans(spark: SparkSession, keyed: DataFrame, length: int) -> DataFr
         for i, (text, edges) in enumerate(zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())):
             p = np.concatenate([np.arange(e["first"], e["last"] + 1) for e in edges])
             n = np.concatenate([np.full(e["last"] + 1 - e["first"], e["n"]) for e in edges])
-            value = Prints(text).of(p, p + length)
+            value = _prints(text).of(p, p + length)
             order = np.argsort(value, kind="stable")
             p, n, value = p[order], n[order], value[order]
             cut = np.flatnonzero(np.concatenate(([True], value[1:] != value[:-1])))
@@ -136,8 +112,9 @@ def repeated_spans(spark: SparkSession, keyed: DataFrame, length: int) -> DataFr
 
     dictionary = per_batch(keyed, cores, "core long").groupBy("core").count().where("count > 1 and core <> 0")
     parsed = per_batch(keyed, runs, "doc_id long, h int, first int, last int, core long, seen long")
-    known = dictionary.select(F.col("core").alias("c")).unionByName(spark.range(1).select(F.col("id").alias("c")))
-    parsed = staged(spark, parsed.join(known, F.col("core") == F.col("c"), "left_semi"), "phrases")
+    known = staged(spark, dictionary.select(F.col("core").alias("key")).unionByName(
+        spark.range(1).select(F.col("id").alias("key"))), "phrases")
+    parsed = staged(spark, with_known(parsed, "core", known), "phrases")
 
     place = F.struct("doc_id", "h", "first", "last")
     cut = parsed.where("core <> 0")
@@ -159,16 +136,6 @@ def repeated_spans(spark: SparkSession, keyed: DataFrame, length: int) -> DataFr
     return whole.unionByName(at_edges).groupBy("doc_id", "h").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
 
 
-def _covered(spans: list[dict] | None, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Maximal runs of covered bytes."""
-    if not spans:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    pairs = np.array(sorted((s["first"], s["last"] + length) for s in spans))
-    ends = np.maximum.accumulate(pairs[:, 1])
-    new = np.concatenate(([True], pairs[1:, 0] > ends[:-1]))
-    return pairs[new, 0], ends[np.append(np.flatnonzero(new)[1:] - 1, len(ends) - 1)]
-
-
 def without_repeats(spark: SparkSession, docs: DataFrame, length: int = 400, id_col: str = "doc_id",
                     text_col: str = "text", carry: list[str] | None = None) -> DataFrame:
     """Cut every byte covered by a string of ``length`` bytes that also starts elsewhere.
@@ -191,7 +158,7 @@ def without_repeats(spark: SparkSession, docs: DataFrame, length: int = 400, id_
         kept, removed, count = [], [], []
         for text, found in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
             raw = text.encode("utf-8", "surrogatepass")
-            start, end = _covered(found, length)
+            start, end = covered(found, length)
             edges = [0, *np.stack([start, end], axis=1).ravel().tolist(), len(raw)]
             kept.append(b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2])))
             removed.append(len(raw) - len(kept[-1]))
