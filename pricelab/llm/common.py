@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -74,6 +75,19 @@ def with_text_column(df: DataFrame, text_col: str, name: str, make: Callable[[li
     return per_batch(df, add, T.StructType([*df.schema.fields, T.StructField(name, dtype)])), name
 
 
+def packed(df: DataFrame) -> DataFrame:
+    """``df`` with its column ``text`` compressed, for joins that shuffle whole
+    texts: about half of what the shuffle's own codec leaves."""
+    squeeze = lambda texts: [zstandard.compress(t.encode("utf-8", "surrogatepass"), 3) for t in texts]
+    found, name = with_text_column(df, "text", "packed", squeeze, "binary")
+    return found.drop("text").withColumnRenamed(name, "text")
+
+
+def unpacked(column: pa.Array) -> list[str]:
+    """The texts of a column made by ``packed``."""
+    return [zstandard.decompress(t).decode("utf-8", "surrogatepass") for t in column.to_pylist()]
+
+
 def with_known(df: DataFrame, column: str, keys: DataFrame) -> DataFrame:
     """Rows of ``df`` whose ``column`` is in the long column ``key`` of the stored
     table ``keys``. Up to ``MAX_BROADCAST`` keys are sent to every executor, so

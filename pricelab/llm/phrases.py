@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pricelab.llm.common import per_batch, staged, with_known
+from pricelab.llm.common import packed, per_batch, staged, unpacked, with_known
 from pricelab.llm.slices import Prints, covered
 from pricelab.sources.tables import read_table
 
@@ -41,10 +41,12 @@ def _prints(text: str) -> Prints:
 
 
 def phrase_runs(prints: Prints, length: int) -> tuple[np.ndarray, ...]:
-    """Runs of starts that share a trigger: ``first``, ``last``, ``core``, ``seen``.
+    """Runs of starts that share a trigger: ``first``, ``last``, ``core``, ``ahead``,
+    ``seen``. Then the fingerprints of all cores of the text.
 
     ``core`` fingerprints half a length of text that every searched string of
-    the run contains, ``seen`` all text that any of them reaches. The core of a
+    the run contains, ``ahead`` the furthest such core, and ``seen`` all text that
+    any of them reaches. The core of a
     start begins at the first trigger after it, or half a length before that if
     the trigger is further away. Starts without a trigger in reach form runs
     with core 0 and are compared one by one.
@@ -52,7 +54,7 @@ def phrase_runs(prints: Prints, length: int) -> tuple[np.ndarray, ...]:
     n, half = prints.n - length + 1, length // 2
     none = np.zeros(0, np.int64)
     if n < 1:
-        return none, none, none, none
+        return (none,) * 6
     at = np.arange(prints.n - TRIGGER + 1)
     hit = np.flatnonzero(prints.of(at, at + TRIGGER) % PHRASE == 0)
     before = np.concatenate(([-1], hit[:-1]))
@@ -65,9 +67,13 @@ def phrase_runs(prints: Prints, length: int) -> tuple[np.ndarray, ...]:
     last = np.minimum(last, n - 1)
     real = first <= last
     first, last, core = first[real], last[real], core[real]
-    start = np.maximum(core, 0)
-    key = np.where(core < 0, 0, prints.of(start, np.minimum(start + half, prints.n)) | 1)
-    return first, last, key, prints.of(first, last + length)
+    key = lambda start: prints.of(start, np.minimum(start + half, prints.n)) | 1
+    own = np.where(core < 0, 0, key(np.maximum(core, 0)))
+    further = np.searchsorted(hit, first + length - half, "right") - 1
+    ahead = hit[further] if len(hit) else core
+    ahead = np.where((core < 0) | (further < 0) | (ahead <= core), own, key(np.maximum(ahead, 0)))
+    cores = np.concatenate((hit[hit + half <= prints.n], core[(core >= 0) & (core > last)]))
+    return first, last, own, ahead, prints.of(first, last + length), key(np.unique(cores))
 
 
 def _same(a: DataFrame, b: DataFrame) -> F.Column:
@@ -78,21 +84,21 @@ def repeated_spans(spark: SparkSession, keyed: DataFrame, length: int) -> DataFr
     """``doc_id``, ``h`` and ``spans``: pairs of first and last repeated start."""
 
     def cores(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = [phrase_runs(_prints(t), length)[2] for t in batch.column(2).to_pylist()]
+        found = [phrase_runs(_prints(t), length)[5] for t in batch.column(2).to_pylist()]
         return pa.RecordBatch.from_arrays([pa.array(np.concatenate(found))], ["core"])
 
     def runs(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = [phrase_runs(_prints(t), length) for t in batch.column(2).to_pylist()]
         row = pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found]))
-        first, last, core, seen = (np.concatenate(c) for c in zip(*found))
+        first, last, core, ahead, seen, _ = (np.concatenate(c) for c in zip(*found))
         return pa.RecordBatch.from_arrays(
             [batch.column(0).take(row), batch.column(1).take(row), pa.array(first.astype(np.int32)),
-             pa.array(last.astype(np.int32)), pa.array(core), pa.array(seen)],
-            ["doc_id", "h", "first", "last", "core", "seen"])
+             pa.array(last.astype(np.int32)), pa.array(core), pa.array(ahead), pa.array(seen)],
+            ["doc_id", "h", "first", "last", "core", "ahead", "seen"])
 
     def starts(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows, prints, places = [], [], []
-        for i, (text, edges) in enumerate(zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())):
+        for i, (text, edges) in enumerate(zip(unpacked(batch.column(2)), batch.column(3).to_pylist())):
             p = np.concatenate([np.arange(e["first"], e["last"] + 1) for e in edges])
             n = np.concatenate([np.full(e["last"] + 1 - e["first"], e["n"]) for e in edges])
             value = _prints(text).of(p, p + length)
@@ -111,10 +117,10 @@ def repeated_spans(spark: SparkSession, keyed: DataFrame, length: int) -> DataFr
                                           ["doc_id", "h", "print", "n", "places"])
 
     dictionary = per_batch(keyed, cores, "core long").groupBy("core").count().where("count > 1 and core <> 0")
-    parsed = per_batch(keyed, runs, "doc_id long, h int, first int, last int, core long, seen long")
+    parsed = per_batch(keyed, runs, "doc_id long, h int, first int, last int, core long, ahead long, seen long")
     known = staged(spark, dictionary.select(F.col("core").alias("key")).unionByName(
         spark.range(1).select(F.col("id").alias("key"))), "phrases")
-    parsed = staged(spark, with_known(parsed, "core", known), "phrases")
+    parsed = staged(spark, with_known(with_known(parsed, "core", known), "ahead", known).drop("ahead"), "phrases")
 
     place = F.struct("doc_id", "h", "first", "last")
     cut = parsed.where("core <> 0")
@@ -124,7 +130,7 @@ def repeated_spans(spark: SparkSession, keyed: DataFrame, length: int) -> DataFr
     single = single.unionByName(parsed.where("core = 0").select("doc_id", "h", "first", "last", F.lit(1).alias("n")))
     single = single.groupBy("doc_id", "h").agg(F.collect_list(F.struct("first", "last", "n")).alias("edges"))
 
-    texts = keyed
+    texts = packed(keyed)
     open_texts = texts.join(single, _same(texts, single)).select(texts.doc_id, texts.h, "text", "edges")
     suffixes = staged(spark, per_batch(open_texts, starts, "doc_id long, h int, print long, n long, places array<int>"),
                       "phrases")
@@ -156,7 +162,7 @@ def without_repeats(spark: SparkSession, docs: DataFrame, length: int = 400, id_
 
     def make(batch: pa.RecordBatch) -> pa.RecordBatch:
         kept, removed, count = [], [], []
-        for text, found in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+        for text, found in zip(unpacked(batch.column(1)), batch.column(2).to_pylist()):
             raw = text.encode("utf-8", "surrogatepass")
             start, end = covered(found, length)
             edges = [0, *np.stack([start, end], axis=1).ravel().tolist(), len(raw)]
@@ -169,6 +175,7 @@ def without_repeats(spark: SparkSession, docs: DataFrame, length: int = 400, id_
              batch.column(3)], ["doc_id", "kept", "n_bytes", "n_removed", "n_spans", "rest"])
 
     kinds = T._parse_datatype_string("doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
+    rows = packed(rows)
     return per_batch(rows.join(spans, _same(rows, spans), "left").select(rows.doc_id, "text", "spans", "rest"), make,
                      kinds.add(rows.schema["rest"]))
 

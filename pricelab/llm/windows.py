@@ -18,7 +18,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelab.llm.common import per_batch, staged, with_known, words_of
+from pricelab.llm.common import packed, per_batch, staged, unpacked, with_known, words_of
 from pricelab.llm.slices import Prints, covered
 from pricelab.sources.tables import read_table
 
@@ -103,7 +103,7 @@ def without_later_copies(spark: SparkSession, docs: DataFrame, length: int = 13,
 
     def make(batch: pa.RecordBatch) -> pa.RecordBatch:
         kept, total, removed = [], [], []
-        for text, found in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+        for text, found in zip(unpacked(batch.column(1)), batch.column(2).to_pylist()):
             words = words_of(text)
             start, end = covered(found, length)
             edges = [0, *np.stack([start, end], axis=1).ravel().tolist(), len(words)]
@@ -114,6 +114,7 @@ def without_later_copies(spark: SparkSession, docs: DataFrame, length: int = 13,
         return pa.RecordBatch.from_arrays([batch.column(0), pa.array(kept, pa.binary()), pa.array(total, pa.int64()),
                                            pa.array(removed, pa.int64())], ["doc_id", "kept", "n_words", "n_removed"])
 
+    rows = packed(rows)
     joined = rows.join(spans, (rows.doc_id == spans.doc_id) & (rows.h == spans.h), "left")
     cut = per_batch(joined.select(rows.doc_id, "text", "spans"), make,
                     "doc_id long, kept binary, n_words long, n_removed long")
