@@ -4,8 +4,8 @@ A rolling hash over the bytes of a text triggers the end of a phrase wherever
 it falls in a fixed class, so equal text is cut into equal phrases wherever it
 stands. All work is then done on phrases instead of byte positions:
 
-1. Dictionary: the text around each trigger. If it occurs once in the corpus, no
-   repeated string can contain it, and its phrase is dropped.
+1. Dictionary: the text from the first to the last trigger in reach of a start. If
+   it occurs once in the corpus, no string around it repeats, and it is dropped.
 2. Parse: a phrase with its continuation, as far as any searched string that
    starts in the phrase can reach. If that occurs again, every start in the
    phrase repeats, and one copy stands for all.
@@ -41,39 +41,32 @@ def _prints(text: str) -> Prints:
 
 
 def phrase_runs(prints: Prints, length: int) -> tuple[np.ndarray, ...]:
-    """Runs of starts that share a trigger: ``first``, ``last``, ``core``, ``ahead``,
-    ``seen``. Then the fingerprints of all cores of the text.
-
-    ``core`` fingerprints half a length of text that every searched string of
-    the run contains, ``ahead`` the furthest such core, and ``seen`` all text that
-    any of them reaches. The core of a
-    start begins at the first trigger after it, or half a length before that if
-    the trigger is further away. Starts without a trigger in reach form runs
-    with core 0 and are compared one by one.
+    """Runs of starts that share their triggers: ``first``, ``last``, ``core``, ``seen``.
+
+    The core of a searched string begins at its first trigger, or half a length
+    before that if the trigger is further away, and ends half a length after the
+    last trigger that leaves room for it. Equal strings so have equal cores.
+    ``core`` is its fingerprint, ``seen`` that of all text the run's strings reach.
+    Starts without a trigger in reach have core 0 and are compared one by one.
     """
     n, half = prints.n - length + 1, length // 2
-    none = np.zeros(0, np.int64)
     if n < 1:
-        return (none,) * 6
+        return (np.zeros(0, np.int64),) * 4
     at = np.arange(prints.n - TRIGGER + 1)
     hit = np.flatnonzero(prints.of(at, at + TRIGGER) % PHRASE == 0)
-    before = np.concatenate(([-1], hit[:-1]))
+    # The first or the last trigger in reach can only change at these starts.
     reach = length - TRIGGER
-    near = (np.maximum(before + 1, hit - half), hit, hit)
-    far = (np.maximum(before + 1, hit - reach), hit - half - 1, hit - half)
-    after = np.append(hit, prints.n + reach)
-    alone = (np.append(before[:len(hit)], hit[-1] if len(hit) else -1) + 1, after - reach - 1, np.full(len(after), -1))
-    first, last, core = (np.concatenate(c) for c in zip(near, far, alone))
-    last = np.minimum(last, n - 1)
-    real = first <= last
-    first, last, core = first[real], last[real], core[real]
-    key = lambda start: prints.of(start, np.minimum(start + half, prints.n)) | 1
-    own = np.where(core < 0, 0, key(np.maximum(core, 0)))
-    further = np.searchsorted(hit, first + length - half, "right") - 1
-    ahead = hit[further] if len(hit) else core
-    ahead = np.where((core < 0) | (further < 0) | (ahead <= core), own, key(np.maximum(ahead, 0)))
-    cores = np.concatenate((hit[hit + half <= prints.n], core[(core >= 0) & (core > last)]))
-    return first, last, own, ahead, prints.of(first, last + length), key(np.unique(cores))
+    edges = np.concatenate(([0], hit + 1, hit - half, hit - reach, hit - (length - half)))
+    first = np.unique(edges[(edges >= 0) & (edges < n)])
+    trigger = np.append(hit, prints.n + length)[np.searchsorted(hit, first)]
+    alone = trigger - first > reach
+    core = np.where(alone, 0, np.where(trigger - first <= half, trigger, trigger - half))
+    final = np.concatenate(([-1], hit))[np.searchsorted(hit, first + length - half, "right")]
+    end = np.where(alone, 0, np.maximum(final, core) + half)
+    new = np.concatenate(([True], (core[1:] != core[:-1]) | (end[1:] != end[:-1])))
+    first, core, end = first[new], core[new], end[new]
+    last = np.append(first[1:], n) - 1
+    return first, last, np.where(end == 0, 0, prints.of(core, end) | 1), prints.of(first, last + length)
 
 
 def _same(a: DataFrame, b: DataFrame) -> F.Column:
@@ -84,17 +77,17 @@ def repeated_spans(spark: SparkSession, keyed: DataFrame, length: int) -> DataFr
     """``doc_id``, ``h`` and ``spans``: pairs of first and last repeated start."""
 
     def cores(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = [phrase_runs(_prints(t), length)[5] for t in batch.column(2).to_pylist()]
+        found = [phrase_runs(_prints(t), length)[2] for t in batch.column(2).to_pylist()]
         return pa.RecordBatch.from_arrays([pa.array(np.concatenate(found))], ["core"])
 
     def runs(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = [phrase_runs(_prints(t), length) for t in batch.column(2).to_pylist()]
         row = pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found]))
-        first, last, core, ahead, seen, _ = (np.concatenate(c) for c in zip(*found))
+        first, last, core, seen = (np.concatenate(c) for c in zip(*found))
         return pa.RecordBatch.from_arrays(
             [batch.column(0).take(row), batch.column(1).take(row), pa.array(first.astype(np.int32)),
-             pa.array(last.astype(np.int32)), pa.array(core), pa.array(ahead), pa.array(seen)],
-            ["doc_id", "h", "first", "last", "core", "ahead", "seen"])
+             pa.array(last.astype(np.int32)), pa.array(core), pa.array(seen)],
+            ["doc_id", "h", "first", "last", "core", "seen"])
 
     def starts(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows, prints, places = [], [], []
@@ -117,10 +110,10 @@ def repeated_spans(spark: SparkSession, keyed: DataFrame, length: int) -> DataFr
                                           ["doc_id", "h", "print", "n", "places"])
 
     dictionary = per_batch(keyed, cores, "core long").groupBy("core").count().where("count > 1 and core <> 0")
-    parsed = per_batch(keyed, runs, "doc_id long, h int, first int, last int, core long, ahead long, seen long")
+    parsed = per_batch(keyed, runs, "doc_id long, h int, first int, last int, core long, seen long")
     known = staged(spark, dictionary.select(F.col("core").alias("key")).unionByName(
         spark.range(1).select(F.col("id").alias("key"))), "phrases")
-    parsed = staged(spark, with_known(with_known(parsed, "core", known), "ahead", known).drop("ahead"), "phrases")
+    parsed = staged(spark, with_known(parsed, "core", known), "phrases")
 
     place = F.struct("doc_id", "h", "first", "last")
     cut = parsed.where("core <> 0")
