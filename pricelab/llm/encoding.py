@@ -17,7 +17,7 @@ from operator import itemgetter
 import numpy as np
 from tokenizers import Tokenizer
 
-MAX_CACHED = 700_000
+MAX_CACHED = 400_000
 # White space in front of a space. A text that has it is encoded as a whole.
 _RUNS = [chr(c) + " " for c in (*range(9, 14), *range(28, 33), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
                                 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)]

@@ -127,11 +127,11 @@ def repeated_spans(spark: SparkSession, keyed: DataFrame, length: int) -> DataFr
     open_texts = texts.join(single, _same(texts, single)).select(texts.doc_id, texts.h, "text", "edges")
     suffixes = staged(spark, per_batch(open_texts, starts, "doc_id long, h int, print long, n long, places array<int>"),
                       "phrases")
-    twice = suffixes.groupBy(F.col("print").alias("p")).agg(F.sum("n").alias("total")).where("total > 1")
-    at_edges = suffixes.join(twice, F.col("print") == F.col("p"), "left_semi").select(
+    twice = suffixes.groupBy(F.col("print").alias("key")).agg(F.sum("n").alias("total")).where("total > 1").select("key")
+    at_edges = with_known(suffixes, "print", staged(spark, twice, "phrases")).select(
         "doc_id", "h", F.explode("places").alias("first")).select("doc_id", "h", "first", F.col("first").alias("last"))
-    again = contexts.where("n > 1").select(F.col("seen").alias("s"))
-    whole = cut.join(again, F.col("seen") == F.col("s"), "left_semi").select("doc_id", "h", "first", "last")
+    again = staged(spark, contexts.where("n > 1").select(F.col("seen").alias("key")), "phrases")
+    whole = with_known(cut, "seen", again).select("doc_id", "h", "first", "last")
     return whole.unionByName(at_edges).groupBy("doc_id", "h").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
 
 
