@@ -57,6 +57,10 @@ def classify_date_format(col: Column | str) -> Column:
     return expr.otherwise(F.concat(F.lit("UNKNOWN: "), F.substring(s, 1, 30)))
 
 
+# The slash shape when its first value can only be read day first.
+DAY_FIRST = "D/M/YYYY"
+
+
 def parse_mdy_strict(col: Column | str) -> Column:
     """Month/day/year with one- or two-digit parts; null for anything else."""
     s = strip_ws(_c(col))
@@ -110,4 +114,4 @@ def parse_with_format_class(col: Column | str, format_class: Column) -> Column:
         branch = _read(s, pattern, fmt)
         expr = (F.when(format_class == label, branch) if expr is None
                 else expr.when(format_class == label, branch))
-    return expr
+    return expr.when(format_class == DAY_FIRST, _read(s, _SHAPE["M/D/YYYY"], "d/M/yyyy"))

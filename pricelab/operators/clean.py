@@ -164,6 +164,17 @@ def approx_outlier_thresholds(df: DataFrame, keys: list[str], q: float = 0.95, k
             .withColumn("threshold", F.col("p95_estimate") * F.lit(k)))
 
 
+def require_dates(raw: DataFrame, col: str = "price_date") -> None:
+    """Fail on a null or unreadable month/day/year date anywhere in ``raw``.
+
+    Reads the one column. A query that never uses the date, or filters rows
+    first, would otherwise leave the check out.
+    """
+    bad = raw.where(F.try_to_date(F.col(col), "M/d/yyyy").isNull()).select(col).limit(1).collect()
+    if bad:
+        raise ValueError(f"unparsable {col}: {bad[0][0]}")
+
+
 def clean_quotes(raw: DataFrame, keys: list[str] | None = None, keep_rule_flags: bool = False,
                  q: float = 0.95, k: float = 5.0, thresholds: DataFrame | None = None) -> DataFrame:
     """Raw batch quotes to the 11-column clean table; one output row per input row.
@@ -174,6 +185,7 @@ def clean_quotes(raw: DataFrame, keys: list[str] | None = None, keep_rule_flags:
     table of the repaired quotes.
     """
     keys = keys or ["commodity"]
+    require_dates(raw)
     typed = raw.withColumn("price_date", parse_mdy_or_fail(F.col("price_date")))
     repaired = apply_zero_rules(typed, keep_flags=keep_rule_flags)
     flagged = flag_outliers(repaired, keys, q, k, thresholds)

@@ -213,8 +213,11 @@ def market_card(snapshot: DataFrame, tiers: DataFrame, decisions: DataFrame, sum
     shows of the forecast depends on the series:
 
     * trend-only tier: no forecast at all;
-    * point estimate suppressed by policy: direction and the path's range only;
+    * point estimate suppressed by policy: direction and the end band only;
     * otherwise: end forecast and band, move, threshold, direction and range.
+
+    The path's range is hidden with the point estimate, since a rising or falling
+    path ends at one side of it.
     """
     d = decisions.select(*keys, "signal", "rationale", "model", "model_mape", "suppress_point_estimate",
                          "forecast_end", "move_pct", "threshold_pct")
@@ -239,11 +242,11 @@ def market_card(snapshot: DataFrame, tiers: DataFrame, decisions: DataFrame, sum
         F.coalesce("signal", F.lit("Monitor")).alias("signal"), "rationale", "model",
         F.coalesce("model_mape", F.lit(0.0)).alias("model_mape"), suppressed.alias("suppressed"), "note",
         masked("forecast_end", show_point).alias("forecast_end"),
-        masked("end_lower", show_point).alias("forecast_lower"),
-        masked("end_upper", show_point).alias("forecast_upper"),
+        masked("end_lower", show_shape).alias("forecast_lower"),
+        masked("end_upper", show_shape).alias("forecast_upper"),
         masked("move_pct", show_point).alias("move_pct"),
         masked("threshold_pct", show_point).alias("threshold_pct"),
         masked("direction", show_shape).alias("direction"),
-        masked("path_min", show_shape).alias("forecast_min"),
-        masked("path_max", show_shape).alias("forecast_max"),
+        masked("path_min", show_point).alias("forecast_min"),
+        masked("path_max", show_point).alias("forecast_max"),
     )

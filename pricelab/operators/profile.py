@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricelab.functions.dates import (
+    DAY_FIRST,
     classify_date_format,
     parse_day_first,
     parse_mdy_strict,
@@ -240,9 +241,12 @@ def date_format_samples(df: DataFrame, col: str, order_by: list[Column], n: int
 
 def inferred_format(df: DataFrame, col: str, order_cols: list[str]) -> Column:
     """A scalar column: the shape class of the first non-null value in the
-    order of ``order_cols`` (ascending, nulls first)."""
+    order of ``order_cols`` (ascending, nulls first). A slash date that has no
+    month-first reading makes the format day-first."""
+    shape = classify_date_format(F.col(col))
+    shape = F.when((shape == "M/D/YYYY") & parse_mdy_strict(F.col(col)).isNull(), DAY_FIRST).otherwise(shape)
     first = (df.where(F.col(col).isNotNull())
-             .agg(F.min_by(classify_date_format(F.col(col)), F.struct(*order_cols)).alias("fmt")))
+             .agg(F.min_by(shape, F.struct(*order_cols)).alias("fmt")))
     return first.scalar()
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pricelab.operators import clean as C
 from pricelab.operators import rollup as R
 from pricelab.operators import series as SR
-from pricelab.sources.tables import SERIES_KEYS, read_table
+from pricelab.sources.tables import SERIES_KEYS, read_table, table_path
 
 NATIONAL_KEYS = ["commodity"]
 
@@ -21,6 +21,11 @@ def raw_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "price_quotes")
 
 
+def as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table with the columns and types it is stored with, for profiling."""
+    return spark.read.parquet(table_path(data_dir, name))
+
+
 def clean(spark: SparkSession, data_dir: str, keep_rule_flags: bool = False) -> DataFrame:
     """The clean quote table: typed, zero rules applied, outliers flagged."""
     return C.clean_quotes(raw_quotes(spark, data_dir), NATIONAL_KEYS, keep_rule_flags)

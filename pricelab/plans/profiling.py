@@ -29,17 +29,17 @@ def _landing_order(df: DataFrame) -> list:
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type, null count and null share of every raw quote column."""
-    return Q.column_profile(common.raw_quotes(spark, data_dir))
+    return Q.column_profile(common.as_stored(spark, data_dir, "price_quotes"))
 
 
 def detect_date_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which feed columns hold dates, by name and by parse rate."""
-    return Q.detect_date_columns(_feed(spark, data_dir))
+    return Q.detect_date_columns(common.as_stored(spark, data_dir, "quote_feed"))
 
 
 def category_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct labels of the category-like feed columns."""
-    return Q.category_values(_feed(spark, data_dir))
+    return Q.category_values(common.as_stored(spark, data_dir, "quote_feed"))
 
 
 def match_targets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,8 +50,8 @@ def match_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact repeated rows in the batch file and in the feed."""
-    return (Q.duplicate_count(common.raw_quotes(spark, data_dir), "price_quotes")
-            .unionByName(Q.duplicate_count(_feed(spark, data_dir), "quote_feed")))
+    return (Q.duplicate_count(common.as_stored(spark, data_dir, "price_quotes"), "price_quotes")
+            .unionByName(Q.duplicate_count(common.as_stored(spark, data_dir, "quote_feed"), "quote_feed")))
 
 
 def numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,6 +220,8 @@ OUT_OF_BOUNDS_ROWS_SQL = """
 SELECT * FROM price_quotes WHERE modal_price < min_price OR modal_price > max_price
 """
 
+ZERO_MODAL_ROWS_SQL = "SELECT * FROM price_quotes WHERE modal_price = 0"
+
 VALUE_DISTRIBUTION_SQL = """
 SELECT 'grade' AS column_name, grade AS value, count(*) AS rows,
        count(*) * 100.0 / (SELECT count(*) FROM price_quotes) AS pct FROM price_quotes WHERE grade IS NOT NULL GROUP BY grade

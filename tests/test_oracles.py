@@ -56,6 +56,7 @@ CASES = {
     "numeric_profile": (PQ.numeric_profile, PQ.NUMERIC_PROFILE_SQL),
     "duplicate_count": (PQ.duplicate_count, PQ.DUPLICATE_COUNT_SQL),
     "invalid_price_audit": (PQ.invalid_price_audit, PQ.INVALID_PRICE_AUDIT_SQL),
+    "zero_modal_rows": (PQ.zero_modal_rows, PQ.ZERO_MODAL_ROWS_SQL),
     "out_of_bounds_rows": (PQ.out_of_bounds_rows, PQ.OUT_OF_BOUNDS_ROWS_SQL),
     "value_distribution": (PQ.value_distribution, PQ.VALUE_DISTRIBUTION_SQL),
     "extreme_outliers": (PQ.extreme_outliers, PQ.EXTREME_OUTLIERS_SQL),
