@@ -11,7 +11,7 @@ def test_rules_come_first_and_the_model_judges_the_rest(spark):
         "http://WWW.Example.COM/en/1?x=/fr/": ("www.example.com", "/en/1", "www.example.com/en/", "allow"),
         "http://notexample.com/en/": ("notexample.com", "/en/", "com/", "allow"),
         "http://x.net/es/#a": ("x.net", "/es/", "net/es/", "block"),
-        "http://my-casino.example.org/en/7#/x/": ("my-casino.example.org", "/en/7", None, "block"),
+        "http://best-casino-win.example.org/en/7#/x/": ("best-casino-win.example.org", "/en/7", None, "block"),
         "http://library.example.org?q=1://b/c": ("library.example.org", "", None, "allow"),
         "no address": ("", "", None, None),
         None: ("", "", None, None),
