@@ -28,16 +28,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricelab.llm.common import packed, per_batch, staged, unpacked, with_known
-from pricelab.llm.slices import Prints, covered
+from pricelab.llm.slices import Prints, byte_prints, covered, merged_spans
 from pricelab.sources.tables import read_table
 
 TRIGGER = 16  # bytes the rolling hash looks at
-PHRASE = 64  # mean bytes from one trigger to the next
-_BYTE = np.random.default_rng(3).integers(0, 1 << 64, 256, dtype=np.uint64)
-
-
-def _prints(text: str) -> Prints:
-    return Prints(_BYTE[np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)])
+PHRASE = 64  # mean bytes from one trigger to the next, a power of two
 
 
 def phrase_runs(prints: Prints, length: int) -> tuple[np.ndarray, ...]:
@@ -52,8 +47,7 @@ def phrase_runs(prints: Prints, length: int) -> tuple[np.ndarray, ...]:
     n, half = prints.n - length + 1, length // 2
     if n < 1:
         return (np.zeros(0, np.int64),) * 4
-    at = np.arange(prints.n - TRIGGER + 1)
-    hit = np.flatnonzero(prints.of(at, at + TRIGGER) % PHRASE == 0)
+    hit = np.flatnonzero(prints.every(TRIGGER) & (PHRASE - 1) == 0)
     # The first or the last trigger in reach can only change at these starts.
     reach = length - TRIGGER
     edges = np.concatenate(([0], hit + 1, hit - half, hit - reach, hit - (length - half)))
@@ -77,11 +71,11 @@ def repeated_spans(spark: SparkSession, keyed: DataFrame, length: int) -> DataFr
     """``doc_id``, ``h`` and ``spans``: pairs of first and last repeated start."""
 
     def cores(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = [phrase_runs(_prints(t), length)[2] for t in batch.column(2).to_pylist()]
+        found = [phrase_runs(byte_prints(t), length)[2] for t in batch.column(2).to_pylist()]
         return pa.RecordBatch.from_arrays([pa.array(np.concatenate(found))], ["core"])
 
     def runs(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = [phrase_runs(_prints(t), length) for t in batch.column(2).to_pylist()]
+        found = [phrase_runs(byte_prints(t), length) for t in batch.column(2).to_pylist()]
         row = pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found]))
         first, last, core, seen = (np.concatenate(c) for c in zip(*found))
         return pa.RecordBatch.from_arrays(
@@ -94,7 +88,7 @@ def repeated_spans(spark: SparkSession, keyed: DataFrame, length: int) -> DataFr
         for i, (text, edges) in enumerate(zip(unpacked(batch.column(2)), batch.column(3).to_pylist())):
             p = np.concatenate([np.arange(e["first"], e["last"] + 1) for e in edges])
             n = np.concatenate([np.full(e["last"] + 1 - e["first"], e["n"]) for e in edges])
-            value = _prints(text).of(p, p + length)
+            value = byte_prints(text).of(p, p + length)
             order = np.argsort(value, kind="stable")
             p, n, value = p[order], n[order], value[order]
             cut = np.flatnonzero(np.concatenate(([True], value[1:] != value[:-1])))
@@ -132,7 +126,7 @@ def repeated_spans(spark: SparkSession, keyed: DataFrame, length: int) -> DataFr
         "doc_id", "h", F.explode("places").alias("first")).select("doc_id", "h", "first", F.col("first").alias("last"))
     again = staged(spark, contexts.where("n > 1").select(F.col("seen").alias("key")), "phrases")
     whole = with_known(cut, "seen", again).select("doc_id", "h", "first", "last")
-    return whole.unionByName(at_edges).groupBy("doc_id", "h").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    return merged_spans(whole.unionByName(at_edges))
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, length: int = 400, id_col: str = "doc_id",

@@ -3,10 +3,17 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pricelab.llm.common import per_batch
 
 _BASE, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _POWERS = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+_BYTE = np.random.default_rng(3).integers(0, 1 << 64, 256, dtype=np.uint64)
+_GAP = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 
 def _powers(n: int) -> list[np.ndarray]:
@@ -30,9 +37,42 @@ class Prints:
 
     def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Of the slices from ``start`` to ``end``, their length included."""
-        value = (self.sums[end] - self.sums[start]) * _POWERS[1][start] + (end - start).astype(np.uint64)
-        value = (value ^ value >> np.uint64(32)) * _MIX
-        return (value ^ value >> np.uint64(29)).astype(np.int64)
+        return self._mixed((self.sums[end] - self.sums[start]) * _POWERS[1][start], (end - start).astype(np.uint64))
+
+    def every(self, width: int) -> np.ndarray:
+        """Of all slices of ``width`` units, one for each start."""
+        value = self.sums[width:] - self.sums[:-width]
+        value *= _POWERS[1][:len(value)]
+        return self._mixed(value, np.uint64(width))
+
+    @staticmethod
+    def _mixed(value: np.ndarray, length: np.ndarray | np.uint64) -> np.ndarray:
+        value += length
+        value ^= value >> np.uint64(32)
+        value *= _MIX
+        value ^= value >> np.uint64(29)
+        return value.view(np.int64)
+
+
+def byte_prints(text: str) -> Prints:
+    """Fingerprints over the UTF-8 bytes of a text."""
+    return Prints(_BYTE[np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)])
+
+
+def word_prints(text: str) -> Prints:
+    """Fingerprints over the words of a text, as ``words_of`` cuts them."""
+    raw = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
+    gap = np.concatenate(([True], _GAP[raw], [True]))
+    edge = np.flatnonzero(gap[1:] != gap[:-1])
+    return Prints(Prints(_BYTE[raw]).of(edge[::2], edge[1::2]).view(np.uint64))
+
+
+def least_in_reach(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of every ``width`` neighbouring values."""
+    size = 1
+    while 2 * size <= width:
+        values, size = np.minimum(values[:-size], values[size:]), 2 * size
+    return np.minimum(values[:len(values) - width + size], values[width - size:])
 
 
 def covered(spans: list[dict] | None, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -43,3 +83,27 @@ def covered(spans: list[dict] | None, length: int) -> tuple[np.ndarray, np.ndarr
     ends = np.maximum.accumulate(pairs[:, 1])
     new = np.concatenate(([True], pairs[1:, 0] > ends[:-1]))
     return pairs[new, 0], ends[np.append(np.flatnonzero(new)[1:] - 1, len(ends) - 1)]
+
+
+def merged_spans(starts: DataFrame) -> DataFrame:
+    """``doc_id``, ``h`` and ``spans`` of rows with a ``first`` and ``last`` start.
+
+    Rows of a document that follow each other and touch become one before they
+    are shuffled.
+    """
+
+    def merge(batch: pa.RecordBatch) -> pa.RecordBatch:
+        doc, h = batch.column(0), batch.column(1)
+        first, last = (batch.column(i).to_numpy().astype(np.int64) for i in (2, 3))
+        keys = np.stack([doc.fill_null(0).to_numpy(), doc.is_null().to_numpy(zero_copy_only=False), h.to_numpy()])
+        group = np.concatenate(([0], (keys[:, 1:] != keys[:, :-1]).any(axis=0).cumsum())) << 32
+        order = np.argsort(group + first, kind="stable")
+        start, reach = (group + first)[order], np.maximum.accumulate((group + last)[order])
+        new = np.flatnonzero(np.concatenate(([True], start[1:] > reach[:-1] + 1)))
+        row, end = pa.array(order[new]), reach[np.append(new[1:], len(reach)) - 1]
+        return pa.RecordBatch.from_arrays(
+            [doc.take(row), h.take(row), pa.array(first[order[new]].astype(np.int32)),
+             pa.array((end & 0xFFFFFFFF).astype(np.int32))], ["doc_id", "h", "first", "last"])
+
+    merged = per_batch(starts.select("doc_id", "h", "first", "last"), merge, "doc_id long, h int, first int, last int")
+    return merged.groupBy("doc_id", "h").agg(F.collect_list(F.struct("first", "last")).alias("spans"))

@@ -9,50 +9,46 @@ length, capped at the wanted one, and compared again.
 
 from __future__ import annotations
 
-from itertools import repeat
-
 import numpy as np
 import pyarrow as pa
-import xxhash
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelab.llm.common import packed, per_batch, staged, unpacked, with_known, words_of
-from pricelab.llm.slices import Prints, covered
+from pricelab.llm.slices import Prints, covered, least_in_reach, merged_spans, word_prints
 from pricelab.sources.tables import read_table
 
 LAST = (1 << 63) - 1
 
 
-def window_runs(text: str, length: int) -> tuple[np.ndarray, ...]:
+def window_runs(prints: Prints, length: int) -> tuple[np.ndarray, ...]:
     """Runs of window starts that share their least short window: ``first``,
-    ``last``, ``short`` and ``seen`` (fingerprints of the short window and of all
-    words the run reaches), and the fingerprint of every start's full window."""
-    words = words_of(text)
-    n, half = len(words) - length + 1, -(-length // 2)
-    if n < 1:
-        return (np.zeros(0, np.int64),) * 5
-    prints = Prints(np.fromiter(map(xxhash.xxh64_intdigest, words, repeat(7)), np.uint64, len(words)))
-    at = np.arange(len(words) - half + 1)
-    short = prints.of(at, at + half)
-    least = np.arange(n) + sliding_window_view(short, length - half + 1).argmin(axis=1)
+    ``last``, and ``short``, the fingerprint of the short window."""
+    if prints.n < length:
+        return (np.zeros(0, np.int64),) * 3
+    half = -(-length // 2)
+    least = least_in_reach(prints.every(half), length - half + 1)
     first = np.flatnonzero(np.concatenate(([True], least[1:] != least[:-1])))
-    last = np.append(first[1:], n) - 1
-    start = np.arange(n)
-    return first, last, short[least[first]], prints.of(first, last + length), prints.of(start, start + length)
+    return first, np.append(first[1:], len(least)) - 1, least[first]
 
 
 def later_spans(spark: SparkSession, keyed: DataFrame, length: int) -> DataFrame:
     """``doc_id``, ``h`` and ``spans``: pairs of first and last start of windows
-    that a document with a smaller id has too."""
+    that a document with a smaller id has too.
+
+    ``seen`` is the fingerprint of all words that a run's windows reach, and
+    ``full`` holds that of each window."""
 
     def shorts(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = [window_runs(t, length)[2] for t in batch.column(2).to_pylist()]
+        found = [window_runs(word_prints(t), length)[2] for t in batch.column(2).to_pylist()]
         return pa.RecordBatch.from_arrays([pa.array(np.concatenate(found))], ["short"])
 
     def runs(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = [window_runs(t, length) for t in batch.column(2).to_pylist()]
+        found = []
+        for prints in map(word_prints, batch.column(2).to_pylist()):
+            first, last, short = window_runs(prints, length)
+            found.append((first, last, short, prints.of(first, last + length),
+                          prints.every(length) if len(first) else first))
         row = pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found]))
         first, last, short, seen, full = (np.concatenate(c) for c in zip(*found))
         ends = np.cumsum(np.concatenate(([0], last - first + 1)))
@@ -82,7 +78,7 @@ def later_spans(spark: SparkSession, keyed: DataFrame, length: int) -> DataFrame
         F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("p", "a")
     at_edges = single.join(earliest, (F.col("print") == F.col("p")) & (F.col("doc_id") > F.col("a")), "left_semi").select(
         "doc_id", "h", (F.col("first") + F.col("i")).alias("first")).select("doc_id", "h", "first", F.col("first").alias("last"))
-    return whole.unionByName(at_edges).groupBy("doc_id", "h").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    return merged_spans(whole.unionByName(at_edges))
 
 
 def without_later_copies(spark: SparkSession, docs: DataFrame, length: int = 13, id_col: str = "doc_id",
