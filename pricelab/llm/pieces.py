@@ -2,25 +2,35 @@
 
 Every distinct word becomes a lattice: its substrings are joined to the pieces,
 the matches are grouped by word, and a fold over the end positions keeps the
-best path to each (Viterbi). Documents then look their words up. The path has
-the highest sum of piece scores. For a model trained by merges this can differ
-from the library's own greedy merges; decoding returns the text either way.
+best path to each (Viterbi). The path has the highest sum of piece scores. For a
+model trained by merges this can differ from the library's own greedy merges;
+decoding returns the text either way.
+
+Texts are handled in blocks that number their distinct words, so that the join
+with the encoded words sends one row for each word of a block, not one for each
+place where it stands.
 """
 
 from __future__ import annotations
 
 import os
+import re
+import uuid
 
+import numpy as np
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelab.llm.common import staged
+from pricelab.llm.common import id_and_text, per_batch, staged
 from pricelab.sources.tables import read_table
 
 SPACE = "▁"
 MAX_WORD = 48  # longer words are encoded in blocks of so many characters
-WORDS = f"(?s){SPACE}[^{SPACE}]{{0,{MAX_WORD - 1}}}|[^{SPACE}]{{1,{MAX_WORD}}}"
+WORDS = re.compile(f"{SPACE}[^{SPACE}]{{0,{MAX_WORD - 1}}}|[^{SPACE}]{{1,{MAX_WORD}}}")
+BLOCK_BYTES = 8 << 20  # text that shares one numbering of words
+WORDS_PER_TASK = 50_000  # a word has up to a few hundred substrings
 
 
 def piece_table(spark: SparkSession, model: str) -> DataFrame:
@@ -52,39 +62,97 @@ def encode_words(words: DataFrame, pieces: DataFrame) -> DataFrame:
     A character without a piece becomes its UTF-8 bytes, at a score below that
     of any piece.
     """
-    known = pieces.where("piece is not null").select("piece", F.array("id").alias("ids"), "score")
+    known = pieces.where("piece is not null").select("piece", "id", "score")
     limits = known.agg(F.max(F.length("piece")), F.min("score")).first()
     longest, worst = int(limits[0] or 1), float(limits[1] or 0.0)
+    byte_ids = _byte_ids(pieces)
     starts = words.select("word", F.explode(F.sequence(F.lit(1), F.length("word"))).alias("start"))
     parts = starts.select("word", "start", F.explode(F.sequence(
         F.lit(1), F.least(F.lit(longest), F.length("word") - F.col("start") + 1))).alias("n"))
-    parts = parts.select("word", "start", "n", F.col("word").substr(F.col("start"), F.col("n")).alias("part"))
+    parts = parts.withColumn("part", F.col("word").substr(F.col("start"), F.col("n")))
     edges = parts.join(F.broadcast(known), F.col("part") == F.col("piece"), "left").where("piece is not null or n = 1")
-    raw = F.encode("part", "UTF-8")
-    spelled = F.transform(F.sequence(F.lit(1), F.octet_length("part")),
-                          lambda i: F.element_at(_byte_ids(pieces), F.conv(F.hex(F.substring(raw, i, F.lit(1))), 16, 10).cast("int") + 1))
-    edges = edges.select("word", (F.col("start") + F.col("n")).alias("end"), F.struct(
-        F.coalesce("score", F.lit(worst - 1000.0)).alias("score"), "start", F.coalesce("ids", spelled).alias("ids")).alias("edge"))
-    lattice = edges.groupBy("word").agg(F.collect_list(F.struct("end", "edge")).alias("edges"))
-    # best[j]: score of the best path to position j, where its last edge starts, and the edge's ids.
-    begin = F.array(F.struct(F.lit(0.0).alias("score"), F.lit(0).alias("start"), F.array().cast("array<int>").alias("ids")))
+    lattice = edges.groupBy("word").agg(F.collect_list(F.struct(
+        (F.col("start") + F.col("n")).alias("end"), F.coalesce("score", F.lit(worst - 1000.0)).alias("score"), "start",
+        "id")).alias("edges"))
+    # best[j]: score of the best path to position j, with the start and the piece of its last edge.
+    begin = F.array(F.struct(F.lit(0.0).alias("score"), F.lit(0).alias("start"), F.lit(None).cast("int").alias("id")))
 
     def reach(best: Column, end: Column) -> Column:
         into = F.filter("edges", lambda e: e.end == end)
-        paths = F.transform(into, lambda e: F.struct((best[e.edge.start - 1].score + e.edge.score).alias("score"),
-                                                     e.edge.start.alias("start"), e.edge.ids.alias("ids")))
+        paths = F.transform(into, lambda e: F.struct((best[e.start - 1].score + e.score).alias("score"),
+                                                     e.start.alias("start"), e.id.alias("id")))
         return F.concat(best, F.array(F.array_max(paths)))
 
     best = lattice.select("word", F.aggregate(F.sequence(F.lit(2), F.length("word") + 1), begin, reach).alias("best"))
 
+    def spelled(at: Column) -> Column:
+        raw = F.encode(F.col("word").substr(at, F.lit(1)), "UTF-8")
+        return F.transform(F.sequence(F.lit(1), F.octet_length(raw)), lambda i: F.element_at(
+            byte_ids, F.conv(F.hex(F.substring(raw, i, F.lit(1))), 16, 10).cast("int") + 1))
+
     def back(path: Column, end: Column) -> Column:
         last = F.element_at("best", end)
-        return F.when(path.at == end, F.struct(last.start.alias("at"), F.concat(last.ids, path.ids).alias("ids"))).otherwise(path)
+        ids = F.when(last.id.isNull(), spelled(last.start)).otherwise(F.array(last.id))
+        return F.when(path.at == end, F.struct(last.start.alias("at"), F.concat(ids, path.ids).alias("ids"))).otherwise(path)
 
     done = F.struct((F.length("word") + 1).alias("at"), F.array().cast("array<int>").alias("ids"))
     return best.select("word", F.aggregate(F.sequence(F.length("word") + 1, F.lit(2), F.lit(-1)), done, back).ids.alias("ids"))
 
 
+class _Numbers(dict):
+    """Numbers words in the order in which they are first looked up."""
+
+    def __init__(self):
+        self.fresh: list[str] = []
+
+    def __missing__(self, word: str) -> int:
+        number = self[word] = len(self)
+        self.fresh.append(word)
+        return number
+
+
+class WordNumbering:
+    """Replaces texts by the numbers of their words in a block of texts.
+
+    ``fresh`` lists the words that the block has not had before a row, and
+    ``first`` is the number of the first of them.
+    """
+
+    SCHEMA = "doc_id long, block long, words array<int>, first int, fresh array<string>"
+
+    def __init__(self):
+        self.size = BLOCK_BYTES
+
+    def __call__(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        if self.size >= BLOCK_BYTES:
+            self.block, self.numbers, self.size = uuid.uuid4().int >> 65, _Numbers(), 0
+        self.size += batch.nbytes
+        words, first, fresh = [], [], []
+        for text in batch.column(1).to_pylist():
+            first.append(len(self.numbers))
+            cut = WORDS.findall(f" {text}".replace(" ", SPACE)) if text else []
+            words.append(np.fromiter(map(self.numbers.__getitem__, cut), np.int32, len(cut)))
+            fresh.append(self.numbers.fresh)
+            self.numbers.fresh = []
+        ends = np.cumsum([0, *map(len, words)])
+        return pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.array(np.full(len(words), self.block)),
+             pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(words))),
+             pa.array(first, pa.int32()), pa.array(fresh, pa.list_(pa.string()))],
+            ["doc_id", "block", "words", "first", "fresh"])
+
+
+def _look_up(texts: pa.Table, found: pa.Table) -> pa.Table:
+    """Ids of the texts of one block, whose words are all in ``found``."""
+    order = np.argsort(found["number"].to_numpy())
+    words, ids = texts["words"].combine_chunks(), found["ids"].combine_chunks().take(pa.array(order))
+    parts = ids.take(words.flatten())
+    ends = np.concatenate(([0], np.cumsum(parts.value_lengths().to_numpy(zero_copy_only=False))))
+    cuts = np.concatenate(([0], np.cumsum(words.value_lengths().to_numpy(zero_copy_only=False))))
+    whole = pa.ListArray.from_arrays(pa.array(ends[cuts], pa.int32()), parts.flatten())
+    return pa.table([texts["doc_id"], whole], ["doc_id", "ids"])
+
+
 def encode(spark: SparkSession, docs: DataFrame, pieces: DataFrame, id_col: str = "doc_id",
            text_col: str = "text") -> DataFrame:
     """``doc_id`` and ``ids`` for every input row; no ids for a null or empty text.
@@ -92,15 +160,15 @@ def encode(spark: SparkSession, docs: DataFrame, pieces: DataFrame, id_col: str
     A text gets a space in front, and every word keeps the space before it.
     Words are encoded once however often they occur.
     """
-    text = F.when(F.length(docs[text_col]) > 0, F.concat(F.lit(" "), docs[text_col]))
-    cut = F.regexp_extract_all(F.translate(F.coalesce(text, F.lit("")), " ", SPACE), F.lit(WORDS), F.lit(0))
-    rows = docs.select(docs[id_col].cast("long").alias("doc_id"), F.monotonically_increasing_id().alias("row"), cut.alias("words"))
-    placed = rows.select("doc_id", "row", F.posexplode_outer("words").alias("at", "word"))
-    words = staged(spark, encode_words(placed.where("word is not null").select("word").distinct(), pieces), "pieces")
-    found = placed.join(words.withColumnRenamed("word", "w"), F.col("word") == F.col("w"), "left")
-    ordered = found.groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.sort_array(
-        F.collect_list(F.struct("at", F.col("ids").alias("part")))).alias("parts"))
-    return ordered.select("doc_id", F.flatten(F.filter(F.col("parts.part"), lambda p: p.isNotNull())).alias("ids"))
+    texts = staged(spark, per_batch(id_and_text(docs, id_col, text_col), WordNumbering(), WordNumbering.SCHEMA), "pieces")
+    used = texts.select("block", "first", F.posexplode("fresh").alias("i", "word")).select(
+        F.col("block").alias("of_block"), (F.col("first") + F.col("i")).alias("number"), "word")
+    words = staged(spark, used.select("word").distinct(), "pieces")
+    spread = words.repartition(1 + words.count() // WORDS_PER_TASK, "word")
+    encoded = staged(spark, encode_words(spread, pieces), "pieces")
+    found = used.join(encoded, "word").select("of_block", "number", "ids")
+    return texts.select("block", "doc_id", "words").groupBy("block").cogroup(found.groupBy("of_block")).applyInArrow(
+        _look_up, "doc_id long, ids array<int>")
 
 
 def decode(encoded: DataFrame, pieces: DataFrame) -> DataFrame:
