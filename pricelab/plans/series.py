@@ -6,7 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelab.operators import clean as C
+from pricelab.operators import rollup as R
 from pricelab.operators import series as SR
+from pricelab.operators.explore import market_premium
 from pricelab.plans import common
 from pricelab.plans.cleaning import CLEAN_SQL
 from pricelab.sources.tables import SERIES_KEYS
@@ -21,6 +24,14 @@ def market_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return common.market_series(spark, data_dir)
 
 
+def market_premium_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each market series against its crop's national daily median, from one count
+    of the price cells."""
+    cells = R.price_cells(C.modelling_rows(common.clean(spark, data_dir)), N)
+    series = SR.series_from_cells(cells, K).select(*K, "ds", "y")
+    return market_premium(series, R.daily_from_cells(cells, N), K)
+
+
 def _ms(spark, data_dir):
     return common.market_series(spark, data_dir).select(*K, "ds", "y")
 
@@ -115,6 +126,13 @@ ns AS (SELECT commodity, price_date AS ds, modal_price_median AS y FROM daily)
 
 MARKET_SERIES_SQL = SERIES_SQL + "SELECT * FROM ms"
 
+MARKET_PREMIUM_SQL = SERIES_SQL + """
+SELECT commodity, state, market, count(*) AS observations,
+       avg((ms.y - ns.y) / nullif(ns.y, 0) * 100) AS premium_pct, count(*) FILTER (WHERE ms.y > ns.y) AS days_above,
+       CASE WHEN min(ms.y) < max(ms.y) AND min(ns.y) < max(ns.y) THEN corr(ms.y, ns.y) END AS correlation
+FROM ms JOIN ns USING (commodity, ds) GROUP BY ALL
+"""
+
 GAP_STATS_SQL = SERIES_SQL + """
 SELECT commodity, state, market, count(*) AS observations,
        (max(ds) - min(ds) + 1)::BIGINT AS span_days,

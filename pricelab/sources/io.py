@@ -11,6 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pricelab.sources.tables import PRICE_QUOTES
+
+# The publisher's headers of batch quote files and the fields they hold.
+QUOTE_HEADERS = {
+    "STATE": "state", "District Name": "district", "Market Name": "market", "Commodity": "commodity",
+    "Variety": "variety", "Grade": "grade", "Min_Price": "min_price", "Max_Price": "max_price",
+    "Modal_Price": "modal_price", "Price Date": "price_date",
+}
+
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", order_by: list[str] | None = None,
                 partition_by: list[str] | None = None, mode: str = "overwrite",
@@ -46,15 +55,6 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", order_by: list[s
     return path
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a table folder or file exists at ``path``."""
-    try:
-        spark.read.format("binaryFile").load(path).limit(1).count()
-        return True
-    except AnalysisException:
-        return False
-
-
 def read_stored(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet",
                 missing_ok: bool = True) -> DataFrame:
     """Read a stored table with its schema; an absent table gives an empty typed one."""
@@ -71,10 +71,26 @@ def read_stored(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
         raise
 
 
-def read_quotes_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a headed quote CSV. Without a schema every column is text, so dates
-    stay as written and numbers are parsed by the cleaning step."""
-    reader = spark.read.option("header", True)
-    if schema is not None:
-        return reader.schema(schema).csv(path)
-    return reader.option("inferSchema", False).csv(path)
+def read_headed_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Read CSV files that share one header line, all columns as text.
+
+    Text keeps its outer spaces, quotes and line breaks; only empty text is null.
+    Files whose header differs from the first one's stop the read.
+    """
+    df = spark.read.csv(path, header=True, multiLine=True, lineSep="\n", escape='"', enforceSchema=False,
+                        maxCharsPerColumn=-1)
+    return df.select(*[F.nullif(df[f"`{c}`"], F.lit("")).alias(c) for c in df.columns])
+
+
+def read_quotes_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Read batch quote files under their publisher's headers as the raw quote
+    table that cleaning expects.
+
+    Headers are matched by exact name in any order, and other columns are
+    dropped. A missing header raises ``ValueError`` naming it.
+    """
+    df = read_headed_csv(spark, path)
+    if missing := [h for h in QUOTE_HEADERS if h not in df.columns]:
+        raise ValueError(f"missing headers: {', '.join(missing)}")
+    source = {field: header for header, field in QUOTE_HEADERS.items()}
+    return df.select(*[df[source[f.name]].cast(f.dataType).alias(f.name) for f in PRICE_QUOTES.fields])

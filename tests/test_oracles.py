@@ -18,6 +18,8 @@ CASES = {
     "modelling_row_counts": (PC.modelling_row_counts, PC.MODELLING_ROW_COUNTS_SQL),
     "flagged_preview": (PC.flagged_preview, PC.FLAGGED_PREVIEW_SQL),
     "market_series": (PS.market_series, PS.MARKET_SERIES_SQL),
+    "market_premium_job": (PS.market_premium_job, PS.MARKET_PREMIUM_SQL),
+    "feed_quarantine_job": (PF.feed_quarantine_job, PF.FEED_QUARANTINE_SQL),
     "gap_stats": (PS.gap_stats, PS.GAP_STATS_SQL),
     "rebase_pct": (PS.rebase_pct, PS.REBASE_PCT_SQL),
     "chronological_split": (PS.chronological_split, PS.CHRONOLOGICAL_SPLIT_SQL),
