@@ -6,6 +6,9 @@ best path to each (Viterbi). The path has the highest sum of piece scores. For a
 model trained by merges this can differ from the library's own greedy merges;
 decoding returns the text either way.
 
+A text is cut into words only where its best path has a piece end, so the paths
+of the words make up the best path of the whole text.
+
 Texts are handled in blocks that number their distinct words, so that the join
 with the encoded words sends one row for each word of a block, not one for each
 place where it stands.
@@ -16,6 +19,7 @@ from __future__ import annotations
 import os
 import re
 import uuid
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +31,9 @@ from pricelab.llm.common import id_and_text, per_batch, staged
 from pricelab.sources.tables import read_table
 
 SPACE = "▁"
-MAX_WORD = 48  # longer words are encoded in blocks of so many characters
-WORDS = re.compile(f"{SPACE}[^{SPACE}]{{0,{MAX_WORD - 1}}}|[^{SPACE}]{{1,{MAX_WORD}}}")
+MAX_WORD = 48  # longer words are cut into the pieces of their best path
+WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+UNKNOWN = 1000.0  # a character without a piece scores so much less than the worst piece
 BLOCK_BYTES = 8 << 20  # text that shares one numbering of words
 WORDS_PER_TASK = 50_000  # a word has up to a few hundred substrings
 
@@ -72,7 +77,7 @@ def encode_words(words: DataFrame, pieces: DataFrame) -> DataFrame:
     parts = parts.withColumn("part", F.col("word").substr(F.col("start"), F.col("n")))
     edges = parts.join(F.broadcast(known), F.col("part") == F.col("piece"), "left").where("piece is not null or n = 1")
     lattice = edges.groupBy("word").agg(F.collect_list(F.struct(
-        (F.col("start") + F.col("n")).alias("end"), F.coalesce("score", F.lit(worst - 1000.0)).alias("score"), "start",
+        (F.col("start") + F.col("n")).alias("end"), F.coalesce("score", F.lit(worst - UNKNOWN)).alias("score"), "start",
         "id")).alias("edges"))
     # best[j]: score of the best path to position j, with the start and the piece of its last edge.
     begin = F.array(F.struct(F.lit(0.0).alias("score"), F.lit(0).alias("start"), F.lit(None).cast("int").alias("id")))
@@ -99,6 +104,45 @@ def encode_words(words: DataFrame, pieces: DataFrame) -> DataFrame:
     return best.select("word", F.aggregate(F.sequence(F.length("word") + 1, F.lit(2), F.lit(-1)), done, back).ids.alias("ids"))
 
 
+class WordCutter:
+    """Cuts a text, written with ``SPACE`` for spaces, into words.
+
+    A run of spaces stays with the word after it: no piece crosses the place
+    before the run. If the table has pieces with a space after another character,
+    the whole text counts as one word. A word of over ``MAX_WORD`` characters is
+    cut into the pieces of its best path, in time linear in its length.
+    """
+
+    def __init__(self, scores: dict[str, float]):
+        self.scores = scores
+        self.longest = max(map(len, scores), default=1)
+        self.unknown = min(scores.values(), default=0.0) - UNKNOWN
+        self.spaces_lead = not any(SPACE in piece.lstrip(SPACE) for piece in scores)
+
+    def __call__(self, text: str) -> list[str]:
+        words = WORDS.findall(text) if self.spaces_lead else [text]
+        if max(map(len, words)) <= MAX_WORD:
+            return words
+        return [part for word in words for part in (self._best_path(word) if len(word) > MAX_WORD else (word,))]
+
+    def _best_path(self, word: str) -> list[str]:
+        score_of, best, starts = self.scores.get, array("d", [0.0]), array("q", [0])
+        for end in range(1, len(word) + 1):
+            start = end - 1
+            top = best[start] + score_of(word[start], self.unknown)
+            for i in range(end - 2, max(end - self.longest, 0) - 1, -1):
+                score = score_of(word[i:end])
+                if score is not None and best[i] + score > top:
+                    top, start = best[i] + score, i
+            best.append(top)
+            starts.append(start)
+        parts, end = [], len(word)
+        while end:
+            parts.append(word[starts[end]:end])
+            end = starts[end]
+        return parts[::-1]
+
+
 class _Numbers(dict):
     """Numbers words in the order in which they are first looked up."""
 
@@ -120,8 +164,8 @@ class WordNumbering:
 
     SCHEMA = "doc_id long, block long, words array<int>, first int, fresh array<string>"
 
-    def __init__(self):
-        self.size = BLOCK_BYTES
+    def __init__(self, cut: WordCutter):
+        self.cut, self.size = cut, BLOCK_BYTES
 
     def __call__(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         if self.size >= BLOCK_BYTES:
@@ -130,7 +174,7 @@ class WordNumbering:
         words, first, fresh = [], [], []
         for text in batch.column(1).to_pylist():
             first.append(len(self.numbers))
-            cut = WORDS.findall(f" {text}".replace(" ", SPACE)) if text else []
+            cut = self.cut(f" {text}".replace(" ", SPACE)) if text else []
             words.append(np.fromiter(map(self.numbers.__getitem__, cut), np.int32, len(cut)))
             fresh.append(self.numbers.fresh)
             self.numbers.fresh = []
@@ -157,10 +201,11 @@ def encode(spark: SparkSession, docs: DataFrame, pieces: DataFrame, id_col: str
            text_col: str = "text") -> DataFrame:
     """``doc_id`` and ``ids`` for every input row; no ids for a null or empty text.
 
-    A text gets a space in front, and every word keeps the space before it.
+    A text gets a space in front, and every word keeps the spaces before it.
     Words are encoded once however often they occur.
     """
-    texts = staged(spark, per_batch(id_and_text(docs, id_col, text_col), WordNumbering(), WordNumbering.SCHEMA), "pieces")
+    numbering = WordNumbering(WordCutter({r.piece: r.score for r in pieces.where("piece is not null").collect()}))
+    texts = staged(spark, per_batch(id_and_text(docs, id_col, text_col), numbering, WordNumbering.SCHEMA), "pieces")
     used = texts.select("block", "first", F.posexplode("fresh").alias("i", "word")).select(
         F.col("block").alias("of_block"), (F.col("first") + F.col("i")).alias("number"), "word")
     words = staged(spark, used.select("word").distinct(), "pieces")

@@ -1,6 +1,8 @@
 import os
 
-from pricelab.llm.pieces import SPACE, decode, encode, encode_words, piece_table
+from sentencepiece import SentencePieceProcessor
+
+from pricelab.llm.pieces import SPACE, WordCutter, decode, encode, encode_words, piece_table
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
@@ -27,6 +29,21 @@ def test_paths_have_the_best_score(spark):
         assert sum(by_id[i] for i in r.ids) == best_score(r.word, scores, min(scores.values()))
 
 
+def test_cuts_keep_the_best_score():
+    texts = ["if x:\n        return  y\n" + " " * 60 + "z", "internationalisation" * 9, "https://site.org/" + "some-long-path/" * 12,
+             "東京都は日本の首都であり世界最大の都市の一つである。" * 4, "first line\nsecond\nthird" * 5, "first\nsecond\n" * 9, " "]
+    model = SentencePieceProcessor(model_file=MODEL)
+    given = {model.id_to_piece(i): model.get_score(i) for i in range(259, model.get_piece_size())}
+    # A made-up piece with a space inside.
+    for scores in (given, given | {f"t{SPACE}line": -1.0}):
+        worst, cut = min(scores.values()), WordCutter(scores)
+        for text in texts:
+            text = SPACE + text.replace(" ", SPACE)
+            words = cut(text)
+            assert "".join(words) == text
+            assert sum(best_score(w, scores, worst) for w in words) == best_score(text, scores, worst)
+
+
 def test_round_trip(spark):
     texts = ["The quick  brown\tfox.\nJumps ", " leading", "größe 東京 👩‍👩‍👧 ok", "y" * 500, None, "", " ", "same", "same", "é"]
     docs = spark.createDataFrame([(i, t, [1]) for i, t in enumerate(texts)], "doc_id long, text string, ids array<int>")
