@@ -23,6 +23,7 @@ from array import array
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -216,18 +217,37 @@ def encode(spark: SparkSession, docs: DataFrame, pieces: DataFrame, id_col: str
         _look_up, "doc_id long, ids array<int>")
 
 
+class Spelling:
+    """Joins the bytes of each row's pieces. Ids without a piece give none."""
+
+    def __init__(self, by_id: dict[int, bytes]):
+        self.none = max(by_id, default=-1) + 1
+        self.bytes = pa.array([by_id.get(i, b"") for i in range(self.none + 1)], pa.binary())
+
+    def __call__(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        lists = batch.column(1)
+        ids = lists.flatten().fill_null(-1).to_numpy(zero_copy_only=False)
+        parts = self.bytes.take(pa.array(np.where((ids < 0) | (ids > self.none), self.none, ids)))
+        # The bytes of all parts lie in a row, so a text needs only its two ends.
+        ends = np.concatenate(([0], np.cumsum(pc.binary_length(parts).to_numpy(zero_copy_only=False))))
+        cuts = np.concatenate(([0], np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))))
+        texts = pa.Array.from_buffers(pa.binary(), len(lists), [
+            None, pa.py_buffer(ends[cuts].astype(np.int32)), parts.buffers()[2] or pa.py_buffer(b"")])
+        return pa.RecordBatch.from_arrays([*batch.columns, texts], ["doc_id", "ids", "text"])
+
+
 def decode(encoded: DataFrame, pieces: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` of rows with ``doc_id`` and ``ids``."""
-    rows = encoded.select("doc_id", F.monotonically_increasing_id().alias("row"), "ids")
-    placed = rows.select("doc_id", "row", F.posexplode_outer("ids").alias("at", "i"))
-    spelled = placed.join(F.broadcast(pieces.select("id", "bytes")), F.col("i") == F.col("id"), "left")
-    whole = spelled.groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.sort_array(
-        F.collect_list(F.struct("at", "bytes"))).alias("parts"))
-    text = F.unhex(F.array_join("parts.bytes", "")).cast("string")
-    return whole.select("doc_id", F.substring(text, 2, 2**31 - 1).alias("text"))
+    """``doc_id``, ``ids`` and the decoded ``text`` of rows with ``doc_id`` and ``ids``.
+
+    The piece table goes to every task, so no row is shuffled.
+    """
+    by_id = {r.id: bytes.fromhex(r.bytes) for r in pieces.select("id", "bytes").collect()}
+    spelled = per_batch(encoded.select("doc_id", "ids"), Spelling(by_id), "doc_id long, ids array<int>, text binary")
+    return spelled.withColumn("text", F.substring(F.col("text").cast("string"), 2, 2**31 - 1))
 
 
 def document_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Piece ids of every stored document."""
+    """Piece ids of every stored document and the text decoded from them."""
     model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return encode(spark, read_table(spark, data_dir, "documents"), piece_table(spark, model))
+    pieces = piece_table(spark, model)
+    return decode(encode(spark, read_table(spark, data_dir, "documents"), pieces), pieces)

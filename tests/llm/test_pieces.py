@@ -2,7 +2,7 @@ import os
 
 from sentencepiece import SentencePieceProcessor
 
-from pricelab.llm.pieces import SPACE, WordCutter, decode, encode, encode_words, piece_table
+from pricelab.llm.pieces import SPACE, WordCutter, decode, document_pieces, encode, encode_words, piece_table
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
@@ -51,3 +51,12 @@ def test_round_trip(spark):
     encoded = encode(spark, docs, pieces)
     assert {r.doc_id: r.text for r in decode(encoded, pieces).collect()} == {i: t or "" for i, t in enumerate(texts)}
     assert encode(spark, docs.limit(0), pieces).count() == 0
+
+
+def test_stored_documents_come_back_from_their_ids(spark, tmp_path):
+    texts = ["def f():\n        return  1\n", "東京都" * 30, "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    rows = document_pieces(spark, str(tmp_path)).collect()
+    assert {r.doc_id: r.text for r in rows} == {i: t or "" for i, t in enumerate(texts)}
+    assert all(bool(r.ids) == bool(r.text) for r in rows)
