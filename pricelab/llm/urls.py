@@ -52,7 +52,7 @@ def _grams(text: Column) -> Column:
     marked = F.concat(F.lit("^"), text, F.lit("$"))
     return F.flatten(F.array(*[
         F.transform(F.sequence(F.lit(1), F.greatest(F.length(marked) - (n - 1), F.lit(1))),
-                    lambda i, n=n: F.substring(marked, i, F.lit(n))) for n in SIZES]))
+                    lambda i: F.substring(marked, i, F.lit(n))) for n in SIZES]))
 
 
 def _features(host: Column, path: Column) -> Column:
