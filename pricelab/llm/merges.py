@@ -20,7 +20,6 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -29,13 +28,15 @@ from pricelab.llm.common import id_and_text, per_batch
 from pricelab.llm.encoding import tokenizer_file
 from pricelab.sources.tables import read_table
 
-MAX_CACHED = 400_000
+MAX_CACHED = 600_000
 MAX_LEAVES = 128  # words with more bytes are merged one by one
 NONE = (1 << 62) - 1
-# How byte-level vocabularies cut a text into words.
-WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-# Unicode versions differ in what counts as a letter, but not below this.
-_LATER = re.compile("[԰-\U0010ffff]")
+# How byte-level vocabularies cut a text into words. Texts with other characters
+# than Latin ones and common punctuation are cut by the tokenizers library,
+# whose Unicode version decides what counts as a letter.
+_LETTER, _DIGIT = "A-Za-z\u00aa\u00b5\u00ba\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f", "0-9\u00b2\u00b3\u00b9\u00bc-\u00be"
+WORD = re.compile(rf" ?[{_LETTER}]+|'(?:[stmd]|re|ve|ll)| ?[{_DIGIT}]+| ?[^\s{_LETTER}{_DIGIT}]+|\s+(?!\S)|\s+")
+RARE = re.compile("[^\x00-\x1b\x20-\u024f\u2010-\u2027\u2030-\u205e\u20ac]")
 
 
 def byte_alphabet() -> str:
@@ -83,41 +84,44 @@ class Merges:
     def merge_in_step(self, words: list[bytes], leaves: int) -> list[bytes]:
         """Ids of words of 2 to ``leaves`` bytes, a power of two: a tree for each
         word, and in each round one merge in every word that still has one."""
-        n, places = len(words), np.arange(leaves)
-        size = np.fromiter(map(len, words), np.int64, n)
+        n, places = len(words), np.arange(leaves, dtype=np.int32)
+        size = np.fromiter(map(len, words), np.int32, n)[:, None]
+        live = places < size
         raw = np.zeros((n, leaves), np.uint8)
-        raw[places < size[:, None]] = np.frombuffer(b"".join(words), np.uint8)
+        raw[live] = np.frombuffer(b"".join(words), np.uint8)
         token = self.units[raw]
-        after = np.where(places + 1 < size[:, None], places + 1, leaves) + np.zeros((n, 1), np.int64)
+        after = np.where(places + 1 < size, places + 1, leaves)
         before = np.tile(places - 1, (n, 1))
-        tree = np.full((n, 2 * leaves), NONE, np.int64)
+        tree = np.full((n, 2 * leaves), NONE)
         rank = self.pair_ranks(token[:, :-1], token[:, 1:])
-        open_pair = (rank < NONE) & (places[1:] < size[:, None])
-        tree[:, leaves:-1] = np.where(open_pair, rank * leaves + places[:-1], NONE)
+        tree[:, leaves:-1] = np.where((rank < NONE) & live[:, 1:], rank * leaves + places[:-1], NONE)
         for at in range(leaves - 1, 0, -1):
             tree[:, at] = np.minimum(tree[:, 2 * at], tree[:, 2 * at + 1])
-        live = places < size[:, None]
-        row = np.flatnonzero(tree[:, 1] < NONE)
-        while len(row):
-            rank, at = np.divmod(tree[row, 1], leaves)
-            gone = after[row, at]
-            new, follower, leader = self.merged[rank], after[row, gone], before[row, at]
-            token[row, at], after[row, at], live[row, gone] = new, follower, False
-            tree[row, leaves + gone] = NONE
+        root = np.flatnonzero(tree[:, 1] < NONE) * (2 * leaves) + 1
+        # From here on all arrays are flat: a row's places start at ``base``, its tree at ``root - 1``.
+        token, after, before, live, tree = (a.ravel() for a in (token, after, before, live, tree))
+        while len(root):
+            rank, at = np.divmod(tree[root], leaves)
+            base, leaf = root >> 1, root - 1 + leaves
+            gone = after[base + at]
+            new, follower, leader = self.merged[rank], after[base + gone], before[base + at]
+            token[base + at], after[base + at], live[base + gone] = new, follower, False
+            tree[leaf + gone] = NONE
             has = follower < leaves
-            before[row[has], follower[has]] = at[has]
-            rank = self.pair_ranks(new, token[row, np.minimum(follower, leaves - 1)])
-            tree[row, leaves + at] = np.where(has & (rank < NONE), rank * leaves + at, NONE)
+            before[(base + follower)[has]] = at[has]
+            rank = self.pair_ranks(new, token[base + np.minimum(follower, leaves - 1)])
+            tree[leaf + at] = np.where(has & (rank < NONE), rank * leaves + at, NONE)
             led = np.flatnonzero(leader >= 0)
-            rank = self.pair_ranks(token[row[led], leader[led]], new[led])
-            tree[row[led], leaves + leader[led]] = np.where(rank < NONE, rank * leaves + leader[led], NONE)
+            rank = self.pair_ranks(token[(base + leader)[led]], new[led])
+            tree[(leaf + leader)[led]] = np.where(rank < NONE, rank * leaves + leader[led], NONE)
             for place in (gone, at, np.maximum(leader, 0)):
-                node = (leaves + place) >> 1
+                node = leaves + place >> 1
                 while node[0]:
-                    tree[row, node] = np.minimum(tree[row, 2 * node], tree[row, 2 * node + 1])
+                    child = root - 1 + 2 * node
+                    tree[root - 1 + node] = np.minimum(tree[child], tree[child + 1])
                     node >>= 1
-            row = row[tree[row, 1] < NONE]
-        flat, ends = token[live].astype("<u4").tobytes(), 4 * np.cumsum([0, *live.sum(axis=1)])
+            root = root[tree[root] < NONE]
+        flat, ends = token[live].astype("<u4").tobytes(), 4 * np.cumsum([0, *live.reshape(n, leaves).sum(axis=1)])
         return [flat[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
 
     def merge_one(self, word: bytes) -> bytes:
@@ -176,7 +180,7 @@ class Merges:
 
     def words(self, text: str) -> list[str]:
         """The text cut into words."""
-        if not _LATER.search(text):
+        if not RARE.search(text):
             return WORD.findall(text)
         return [text[a:b] for _, (a, b) in self.cutter.pre_tokenize_str(text)]
 
@@ -184,15 +188,13 @@ class Merges:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         if len(self.known) > MAX_CACHED:
             self.known.clear()
-        cut = []
-        for text in texts:
-            parts = self.marks.split(text or "") if self.special else [text or ""]
-            cut.append([(part,) if i % 2 else self.words(part) for i, part in enumerate(parts)])
-        if new := set().union(*(part for parts in cut for part in parts[::2])) - self.known.keys():
+        parts = [self.marks.split(t or "") if self.special else [t or ""] for t in texts]
+        words = [self.words(p) for part in parts for p in part[::2]]
+        if new := set().union(*words) - self.known.keys():
             self.learn(new)
-        known = self.known.__getitem__
-        return [b"".join(self.special[part[0]].to_bytes(4, "little") if i % 2 else b"".join(map(known, part))
-                         for i, part in enumerate(parts)) for parts in cut]
+        ids = (b"".join(map(self.known.__getitem__, w)) for w in words)
+        return [b"".join(self.special[p].to_bytes(4, "little") if i % 2 else next(ids) for i, p in enumerate(part))
+                for part in parts]
 
     def decode(self, ids: list[int]) -> str:
         """The text of some ids. Bytes that form no character become U+FFFD,

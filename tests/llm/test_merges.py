@@ -4,7 +4,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from pricelab.llm.encoding import tokenizer_file
-from pricelab.llm.merges import decode_ids, document_merges, encode_texts, merges
+from pricelab.llm.merges import RARE, WORD, decode_ids, document_merges, encode_texts, merges
 
 NAME = "byte_bpe_50k.json"
 TEXTS = [None, "", "a", "It's the first text, with words.", "  two  spaces \n\n and\ttabs ", "größe ΣΑΣ é ́x 東京 👩‍👩‍👧 ՘y",
@@ -27,6 +27,14 @@ def test_ids_and_texts_are_the_librarys(spark):
     assert encode_texts(docs.limit(0), path).count() == 0
 
 
+def test_common_characters_are_cut_as_by_the_library():
+    cut = merges(tokenizer_file(NAME)).cutter.pre_tokenize_str
+    common = [c for c in map(chr, range(0x3000)) if not RARE.match(c)]
+    assert len(common) > 600
+    for text in ("".join(f"a{c}1{c}!{c} {c}a  {c}" for c in common[i:i + 50]) for i in range(0, len(common), 50)):
+        assert [m.span() for m in WORD.finditer(text)] == [span for _, span in cut(text)]
+
+
 def test_trees_in_step_and_alone_agree_with_plain_merging():
     found = merges(tokenizer_file(NAME))
     rng = random.Random(5)
