@@ -1,9 +1,9 @@
 """Token ids of whole texts, encoded once per distinct word.
 
-A tokenizer of the installed ``tokenizers`` library that first splits a text
-at white space gives a word the same ids wherever it stands. So a text is cut
-in front of every space, new pieces are encoded by the library in one call, and
-known ones come from a bounded cache. The ids equal those of the
+Tokenizers of the installed ``tokenizers`` library cut a text into words before
+they merge anything, so a word has the same ids wherever it stands. Texts are
+therefore cut by an equal pattern here, the library encodes new words in one
+call, and known ones come from a bounded cache. The ids equal those of the
 library for the whole text.
 """
 
@@ -12,17 +12,20 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
-from operator import itemgetter
 
 import numpy as np
 from tokenizers import Tokenizer
 
-MAX_CACHED = 400_000
-# White space in front of a space. A text that has it is encoded as a whole.
-_RUNS = [chr(c) + " " for c in (*range(9, 14), *range(28, 33), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
-                                0x2028, 0x2029, 0x202F, 0x205F, 0x3000)]
-# Latin letters, and ASCII punctuation other than an apostrophe.
-_WORD = re.compile(r"([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f]+)([!-&(-/:-@\[-`{-~]*)")
+MAX_CACHED = 600_000
+_LETTER, _DIGIT = "A-Za-z\u00aa\u00b5\u00ba\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f", "0-9\u00b2\u00b3\u00b9\u00bc-\u00be"
+# Words of byte-level vocabularies, which keep the space in front, and of
+# vocabularies in lower case, which drop white space.
+WORD = re.compile(rf" ?[{_LETTER}]+|'(?:[stmd]|re|ve|ll)| ?[{_DIGIT}]+| ?[^\s{_LETTER}{_DIGIT}]+|\s+(?!\S)|\s+")
+LOWER_WORD = re.compile(rf"'(?:[sStTmMdD]|[rR][eE]|[vV][eE]|[lL][lL])|[{_LETTER}]+|[{_DIGIT}]|[^\s{_LETTER}{_DIGIT}]+")
+# All but Latin characters and common punctuation. The library's Unicode version
+# decides what is a letter among them, so it gets texts that hold one whole.
+RARE = re.compile("[^\x00-\x1b\x20-\u012f\u0131-\u024f\u2010-\u2027\u2030-\u205e\u20ac]")
+_PROBE = "It's 12½ o'clock,  we'LL see!'s\n\n a (b)\tÉté 'Tis it 's"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -32,61 +35,37 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class TextEncoder:
-    """Encodes texts without adding special tokens; their names in a text are
-    ordinary text."""
+    """Encodes texts without adding special tokens; those in a text get their
+    own ids."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
-        self.marks: dict[str, bytes] = {}
-        # Whether letters and the punctuation after them are encoded apart.
-        self.cuts_marks = self._ids(" ab,.") == self._ids(" ab") + self._ids(",.")
+        whole = self._ids([_PROBE])[0]
+        fits = (p for p in (WORD, LOWER_WORD) if b"".join(self._ids(p.findall(_PROBE))) == whole)
+        self.pattern = next(fits, None)  # other tokenizers encode every text whole
 
-    def _ids(self, piece: str) -> bytes:
-        return np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(f.ids, "<u4").tobytes() for f in found]
 
-    def _learn_words(self, words: list[str]) -> None:
-        """Encode words of letters, each after a space, as one text and share
-        the ids out by position."""
-        found = self.tokenizer.encode(f" {' '.join(words)}", add_special_tokens=False)
-        starts = np.fromiter(map(itemgetter(0), found.offsets), np.int64, len(found.ids))
-        ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
-        cuts = 4 * np.searchsorted(starts, ends, "left")
-        ids, at = np.array(found.ids, "<u4").tobytes(), 0
-        for word, cut in zip(words, cuts.tolist()):
-            self.parts[word] = ids[at:cut]
-            at = cut
-
-    def _learn(self, pieces: set[str]) -> None:
-        """Ids of pieces that follow a space."""
-        cut = {p: m.groups() for p in pieces if (m := _WORD.fullmatch(p))} if self.cuts_marks else {}
-        if new := list({word for word, _ in cut.values()} - self.parts.keys()):
-            self._learn_words(new)
-        for marks in {marks for _, marks in cut.values()} - self.marks.keys():
-            self.marks[marks] = self._ids(marks)
-        for piece, (word, marks) in cut.items():
-            self.known[piece] = self.parts[word] + self.marks[marks] if marks else self.parts[word]
-        for piece in pieces - cut.keys():
-            self.known[piece] = self._ids(f" {piece}")
+    def _words(self, text: str) -> list[str] | None:
+        """The text cut into words, or nothing where it must stay whole."""
+        if self.pattern is None or RARE.search(text) or any(map(text.__contains__, self.special)):
+            return None
+        return self.pattern.findall(text)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers; none for
         a null or empty text."""
-        for cache in (self.known, self.parts, self.marks):
-            if len(cache) > MAX_CACHED:
-                cache.clear()
-        cut = [t.split(" ") if t and not any(map(t.__contains__, _RUNS)) else None for t in texts]
-        if new := set().union(*(c[1:] for c in cut if c)) - self.known.keys():
-            self._learn(new)
-        out = []
-        for text, pieces in zip(texts, cut):
-            if pieces:
-                out.append(self._ids(pieces[0]) + b"".join(map(self.known.__getitem__, pieces[1:])))
-            else:
-                out.append(self._ids(text) if text else b"")
-        return out
+        if len(self.known) > MAX_CACHED:
+            self.known.clear()
+        cut = [self._words(t or "") for t in texts]
+        if new := list(set().union(*filter(None, cut)) - self.known.keys()):
+            self.known.update(zip(new, self._ids(new)))
+        whole = iter(self._ids([t for t, words in zip(texts, cut) if words is None]))
+        return [next(whole) if words is None else b"".join(map(self.known.__getitem__, words)) for words in cut]
 
 
 @lru_cache(maxsize=2)

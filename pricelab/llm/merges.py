@@ -25,18 +25,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pricelab.llm.common import id_and_text, per_batch
-from pricelab.llm.encoding import tokenizer_file
+from pricelab.llm.encoding import MAX_CACHED, RARE, WORD, tokenizer_file
 from pricelab.sources.tables import read_table
 
-MAX_CACHED = 600_000
 MAX_LEAVES = 128  # words with more bytes are merged one by one
 NONE = (1 << 62) - 1
-# How byte-level vocabularies cut a text into words. Texts with other characters
-# than Latin ones and common punctuation are cut by the tokenizers library,
-# whose Unicode version decides what counts as a letter.
-_LETTER, _DIGIT = "A-Za-z\u00aa\u00b5\u00ba\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f", "0-9\u00b2\u00b3\u00b9\u00bc-\u00be"
-WORD = re.compile(rf" ?[{_LETTER}]+|'(?:[stmd]|re|ve|ll)| ?[{_DIGIT}]+| ?[^\s{_LETTER}{_DIGIT}]+|\s+(?!\S)|\s+")
-RARE = re.compile("[^\x00-\x1b\x20-\u024f\u2010-\u2027\u2030-\u205e\u20ac]")
 
 
 def byte_alphabet() -> str:

@@ -130,7 +130,8 @@ def repeated_spans(spark: SparkSession, keyed: DataFrame, length: int) -> DataFr
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, length: int = 400, id_col: str = "doc_id",
-                    text_col: str = "text", carry: list[str] | None = None) -> DataFrame:
+                    text_col: str = "text", carry: list[str] | None = None,
+                    whole_characters: bool = False) -> DataFrame:
     """Cut every byte covered by a string of ``length`` bytes that also starts elsewhere.
 
     Returns a row for every input row: ``doc_id``, ``kept`` (the remaining bytes),
@@ -138,6 +139,8 @@ def without_repeats(spark: SparkSession, docs: DataFrame, length: int = 400, id_
     in ``carry``. Strings are judged on the input and
     never cross documents; both copies of a passage go. Null texts count as
     empty. Repeated rows are copies of each other. ``length`` is at least 64.
+    With ``whole_characters``, bytes left of a character that was cut in two are
+    dropped from ``kept``. An empty table gives an empty one.
     """
     if length < 4 * TRIGGER:
         raise ValueError(f"length must be at least {4 * TRIGGER}")
@@ -148,15 +151,18 @@ def without_repeats(spark: SparkSession, docs: DataFrame, length: int = 400, id_
     spans = repeated_spans(spark, rows.select("doc_id", "h", "text"), length)
 
     def make(batch: pa.RecordBatch) -> pa.RecordBatch:
-        kept, removed, count = [], [], []
+        kept, size, removed, count = [], [], [], []
         for text, found in zip(unpacked(batch.column(1)), batch.column(2).to_pylist()):
             raw = text.encode("utf-8", "surrogatepass")
             start, end = covered(found, length)
             edges = [0, *np.stack([start, end], axis=1).ravel().tolist(), len(raw)]
-            kept.append(b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2])))
-            removed.append(len(raw) - len(kept[-1]))
+            parts = [raw[a:b] for a, b in zip(edges[::2], edges[1::2])]
+            removed.append(len(raw) - sum(map(len, parts)))
+            if whole_characters and len(parts) > 1:
+                parts = [p.decode("utf-8", "ignore").encode("utf-8") for p in parts]
+            kept.append(b"".join(parts))
+            size.append(len(raw))
             count.append(len(start))
-        size = [len(k) + r for k, r in zip(kept, removed)]
         return pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(kept, pa.binary()), *(pa.array(c, pa.int64()) for c in (size, removed, count)),
              batch.column(3)], ["doc_id", "kept", "n_bytes", "n_removed", "n_spans", "rest"])
@@ -172,8 +178,8 @@ def texts_without_repeats(spark: SparkSession, docs: DataFrame, length: int = 40
     """The rows of ``docs`` with repeated strings cut from their texts. Bytes left
     of a character that was cut in two are dropped."""
     others = [c for c in docs.columns if c not in (id_col, text_col)]
-    cut = without_repeats(spark, docs, length, id_col, text_col, carry=others)
-    text = F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "")
+    cut = without_repeats(spark, docs, length, id_col, text_col, carry=others, whole_characters=True)
+    text = F.col("kept").cast("string")
     return cut.select(*[F.col("doc_id").alias(c) if c == id_col else text.alias(c) if c == text_col
                         else F.col("rest")[c].alias(c) for c in docs.columns])
 

@@ -118,10 +118,13 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id"
 def one_of_each_group(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       shingle: int = 3, max_bits: int = 2) -> DataFrame:
     """The rows of ``docs`` with the smallest id of their group, one for each
-    group. Rows without an id cannot be told apart and all stay."""
+    group. Rows without an id cannot be told apart and all stay, and so do
+    different texts under the id that stays."""
     groups = near_duplicates(spark, docs, id_col, text_col, shingle, max_bits)
     first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_first"))
-    kept = docs.join(first, docs[id_col] == F.col("_first"), "left_semi").dropDuplicates([id_col])
+    tag = "_" + max(docs.columns, key=len)  # longer than every name in use
+    kept = (docs.join(first, docs[id_col] == F.col("_first"), "left_semi").withColumn(tag, F.xxhash64(text_col))
+            .dropDuplicates([id_col, tag]).drop(tag))
     return kept.unionByName(docs.where(docs[id_col].isNull()))
 
 

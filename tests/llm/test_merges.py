@@ -3,8 +3,8 @@ import random
 import numpy as np
 from tokenizers import Tokenizer
 
-from pricelab.llm.encoding import tokenizer_file
-from pricelab.llm.merges import RARE, WORD, decode_ids, document_merges, encode_texts, merges
+from pricelab.llm.encoding import RARE, WORD, tokenizer_file
+from pricelab.llm.merges import decode_ids, document_merges, encode_texts, merges
 
 NAME = "byte_bpe_50k.json"
 TEXTS = [None, "", "a", "It's the first text, with words.", "  two  spaces \n\n and\ttabs ", "größe ΣΑΣ é ́x 東京 👩‍👩‍👧 ՘y",

@@ -15,7 +15,6 @@ SCHEMA = "doc_id long, text string, tokens string"
 
 def plain_ids(name, end):
     t = Tokenizer.from_file(tokenizer_file(name))
-    t.encode_special_tokens = True
     return [(t.encode(x, add_special_tokens=False).ids if x else []) + [end] for x in TEXTS]
 
 
