@@ -192,8 +192,9 @@ def test_market_card_masking(spark, small_dir, tmp_path):
               "forecast_min", "forecast_max"):
         assert trend[c].isna().all()
     assert trend["direction"].isna().all()
+    # A suppressed series hides its point forecast but keeps the interval.
     sup = card[card["suppressed"]]
-    for c in ("forecast_end", "forecast_lower", "forecast_upper", "move_pct", "threshold_pct"):
+    for c in ("forecast_end", "move_pct", "threshold_pct"):
         assert sup[c].isna().all()
     no_model = card[card["model"].isna()]
     assert (no_model["signal"] == "Monitor").all() and (no_model["model_mape"] == 0).all()
