@@ -126,19 +126,25 @@ def held_out(doc_id: Column) -> Column:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_passages: int) -> DataFrame:
-    """Texts and labels to fit on: at most ``max_documents`` rows.
+    """Documents to fit on, at most ``max_documents``: ``doc_id``, ``label`` and
+    ``bag``, the features of at most ``max_passages`` passages from all over
+    the text.
 
     Takes labelled documents outside the held-out third in the order of a hash
     of their id, so the choice is the same on every run. The ids are few, and
-    so may be broadcast to the scan of the texts. Documents of more than
-    ``max_passages`` passages are left out of fitting only; they are scored
-    like all others.
+    so may be broadcast to the scan of the texts.
     """
     chosen = (labels.select(labels["doc_id"].cast("long").alias("doc_id"), labels["quality"].cast("int").alias("label"))
               .where(F.col("label").isin(0, 1) & ~held_out(F.col("doc_id")))
               .orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(max_documents))
-    short = F.octet_length("text") <= max_passages * PASSAGE_BYTES
-    return docs.where(short).join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label")
+
+    def bags(texts: list[str]) -> list[bytes]:
+        found = map(passages, texts)
+        return [x[np.linspace(0, len(x) - 1, min(len(x), max_passages)).astype(int)].tobytes() for x in found]
+
+    rows, bag = with_text_column(docs.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label"), "text", "bag",
+                                 bags, "binary")
+    return rows.select("doc_id", "label", bag)
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -148,11 +154,12 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     Without any labelled document the model scores every text one half.
     """
     sample = labelled_sample(id_and_text(docs, id_col, text_col), labels, max_documents, max_passages)
-    rows = sorted(sample.collect(), key=lambda r: (r.doc_id, r.label, r.text))
+    rows = sorted(sample.collect(), key=lambda r: (r.doc_id, r.label, r.bag))
     if not rows:
         shapes = [(FEATURES, 1), (1,), (1, 1), (1, 1), (1,), (1,), (1,)]
         return Model(*(np.zeros(s, np.float32) for s in shapes))
-    return fit([passages(r.text) for r in rows], np.array([r.label for r in rows], np.float32), **options)
+    bags = [np.frombuffer(r.bag, np.float32).reshape(-1, FEATURES) for r in rows]
+    return fit(bags, np.array([r.label for r in rows], np.float32), **options)
 
 
 def quality_scores(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -42,6 +42,17 @@ def test_held_out_accuracy(spark, sf_dir):
     assert len(judged) > 100 and sum(judged) / len(judged) > 0.95
 
 
+def test_learns_from_long_documents(spark):
+    # Made-up texts of 30,000 bytes; the bad ones are full of symbols in one half.
+    good = [f"Line {i} tells of river and hill. " * 900 for i in range(40)]
+    bad = [g[:15_000] + "# $$ || %% @@ 99 " * 900 for g in good]
+    rows = [(i, t, "x", "x", "x") for i, t in enumerate([*good, *bad])]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    labels = spark.createDataFrame([(i, int(i < len(good))) for i, *_ in rows], "doc_id long, quality int")
+    scores = quality_scores(docs, fit_quality(docs, labels)).collect()
+    assert all((r.score >= 0.5) == (r.doc_id < len(good)) for r in scores)
+
+
 def test_odd_texts_and_no_labels(spark):
     docs = spark.createDataFrame([(i, t, "x", "x", "x") for i, t in enumerate(TEXTS)], SCHEMA)
     none = spark.createDataFrame([], "doc_id long, quality int")
