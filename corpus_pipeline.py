@@ -35,8 +35,9 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def repeated_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut strings of 400 bytes that occur more than once from the texts."""
-    cut = texts_without_repeats(spark, docs, length=400)
+    """Cut strings of 256 bytes that occur more than once from the texts; a
+    passage of 50 words is longer."""
+    cut = texts_without_repeats(spark, docs, length=256)
     return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cut
 
 
