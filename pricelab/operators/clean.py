@@ -7,7 +7,7 @@ clean table keeps every quote for audit.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pricelab.functions.dates import parse_mdy_or_fail
@@ -164,15 +164,24 @@ def approx_outlier_thresholds(df: DataFrame, keys: list[str], q: float = 0.95, k
             .withColumn("threshold", F.col("p95_estimate") * F.lit(k)))
 
 
-def require_dates(raw: DataFrame, col: str = "price_date") -> None:
-    """Fail on a null or unreadable month/day/year date anywhere in ``raw``.
+def checked_thresholds(raw: DataFrame, keys: list[str], q: float = 0.95, k: float = 5.0,
+                       date_col: str = "price_date") -> DataFrame:
+    """:func:`outlier_thresholds` of the repaired raw quotes, broadcast if small.
 
-    Reads the one column. A query that never uses the date, or filters rows
-    first, would otherwise leave the check out.
+    The same pass checks every quote date, whatever a later query reads or
+    filters, and fails on one that is null or no month/day/year date.
     """
-    bad = raw.where(F.try_to_date(F.col(col), "M/d/yyyy").isNull()).select(col).limit(1).collect()
-    if bad:
-        raise ValueError(f"unparsable {col}: {bad[0][0]}")
+    found = Observation()
+    bad = F.try_to_date(F.col(date_col), "M/d/yyyy").isNull()
+    # Metrics need every column of their input, so it holds only the few used here.
+    watched = raw.select(*keys, "min_price", "max_price", "modal_price", date_col).observe(
+        found, F.count_if(bad).alias("n"), F.max(F.when(bad, F.coalesce(date_col, F.lit("null")))).alias("one"))
+    thresholds = sized_broadcast(outlier_thresholds(apply_zero_rules(watched), keys, q, k))
+    # Spark leaves metrics out where it finds that nothing is to be read.
+    dates = {"n": 0} if raw.isEmpty() else found.get
+    if dates["n"]:
+        raise ValueError(f"unparsable {date_col}: {dates['one']}")
+    return thresholds
 
 
 def clean_quotes(raw: DataFrame, keys: list[str] | None = None, keep_rule_flags: bool = False,
@@ -181,11 +190,12 @@ def clean_quotes(raw: DataFrame, keys: list[str] | None = None, keep_rule_flags:
 
     The quote date is read as month/day/year and any null or unreadable date
     fails the job. Text columns pass unchanged; repeats and negative prices
-    stay. ``thresholds`` is an already computed :func:`outlier_thresholds`
-    table of the repaired quotes.
+    stay. ``thresholds`` is an already computed :func:`checked_thresholds`
+    table.
     """
     keys = keys or ["commodity"]
-    require_dates(raw)
+    if thresholds is None:
+        thresholds = checked_thresholds(raw, keys, q, k)
     typed = raw.withColumn("price_date", parse_mdy_or_fail(F.col("price_date")))
     repaired = apply_zero_rules(typed, keep_flags=keep_rule_flags)
     flagged = flag_outliers(repaired, keys, q, k, thresholds)

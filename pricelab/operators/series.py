@@ -32,7 +32,8 @@ def market_series(rows: DataFrame, keys: list[str], date_col: str = "price_date"
     return series_from_cells(price_cells(rows, keys, date_col), keys, date_col)
 
 
-def series_from_cells(cells: DataFrame, keys: list[str], date_col: str = "price_date") -> DataFrame:
+def series_from_cells(cells: DataFrame, keys: list[str], date_col: str = "price_date",
+                      partitions: int | None = None) -> DataFrame:
     """:func:`market_series` from counted price cells: the median is the
     count-weighted percentile of the day's distinct prices, so a hot market's
     day never gathers its raw quotes in one task.
@@ -40,8 +41,9 @@ def series_from_cells(cells: DataFrame, keys: list[str], date_col: str = "price_
     The cells are shuffled by the series key alone, so the day aggregation
     and every later window over a series reuse that partitioning instead of
     shuffling the series again; one partition holds whole series, bounded by
-    their days and distinct prices."""
-    return cells.repartition(*keys).groupBy(*keys, F.col(date_col).alias("ds")).agg(
+    their days and distinct prices. ``partitions`` fixes their number."""
+    spread = cells.repartition(partitions, *keys) if partitions else cells.repartition(*keys)
+    return spread.groupBy(*keys, F.col(date_col).alias("ds")).agg(
         F.percentile(F.col("modal_price"), F.lit(0.5), F.col("quotes")).alias("y"),
         F.sum("quotes").alias("n_quotes"),
     )

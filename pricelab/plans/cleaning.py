@@ -25,16 +25,18 @@ def clean_quotes_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
     Writes ``clean_quotes`` ordered by commodity, date, state and market, and
     beside it ``cleaning_audit`` with the zero-rule, outlier and bounds
-    counts. A null or unreadable quote date fails the write, which then
-    leaves no committed output.
+    counts. The stored table also keeps which zero rules hit a row (``rule1``
+    to ``rule4``), so the audit reads it and not the raw quotes again. Those
+    are read three times: for the thresholds and dates, for the ranges of
+    the order, and for the write. A null or unreadable quote date fails the
+    job before anything is written.
     """
     out_dir = out_dir or job_dir(spark, "clean_quotes")
     thr, flagged = _flagged_with_thresholds(spark, data_dir)
-    write_table(flagged.select(*C.CLEAN_COLUMNS, "flagged_price_outlier"), f"{out_dir}/clean_quotes",
-                order_by=EXPORT_ORDER, split_ties=True)
+    write_table(flagged, f"{out_dir}/clean_quotes", order_by=EXPORT_ORDER, split_ties=True)
     stored = spark.read.parquet(f"{out_dir}/clean_quotes")
-    write_table(_audit_from_flagged(flagged, thr), f"{out_dir}/cleaning_audit")
-    return stored
+    write_table(_audit_from_flagged(stored, thr), f"{out_dir}/cleaning_audit")
+    return stored.select(*C.CLEAN_COLUMNS, "flagged_price_outlier")
 
 
 def _flagged_with_thresholds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -42,7 +44,7 @@ def _flagged_with_thresholds(spark: SparkSession, data_dir: str) -> tuple[DataFr
     quotes with their zero-rule flags, flagged against those thresholds."""
     raw = common.raw_quotes(spark, data_dir)
     keys = common.NATIONAL_KEYS
-    thr = C.sized_broadcast(C.outlier_thresholds(C.apply_zero_rules(raw), keys))
+    thr = C.checked_thresholds(raw, keys)
     return thr, C.clean_quotes(raw, keys, keep_rule_flags=True, thresholds=thr)
 
 

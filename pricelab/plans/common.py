@@ -1,5 +1,6 @@
 """Inputs shared by the query plans: cleaned quotes, the national daily table,
-market series and the national series, each built lazily from stored tables."""
+market series and the national series. The tables derived from the quotes are
+stored once, see ``price_store``."""
 
 from __future__ import annotations
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from pricelab.operators import clean as C
 from pricelab.operators import rollup as R
 from pricelab.operators import series as SR
+from pricelab.plans.price_store import price_store
 from pricelab.sources.tables import SERIES_KEYS, read_table, table_path
 
 NATIONAL_KEYS = ["commodity"]
@@ -33,8 +35,8 @@ def clean(spark: SparkSession, data_dir: str, keep_rule_flags: bool = False) ->
 
 def daily(spark: SparkSession, data_dir: str, approx_distinct: bool = False) -> DataFrame:
     """The national daily table per commodity and date."""
-    rows = C.modelling_rows(clean(spark, data_dir))
-    return R.daily_rollup(rows, NATIONAL_KEYS, approx_distinct=approx_distinct)
+    stored = price_store(spark, data_dir)
+    return R.daily_from_cells(stored.cells, NATIONAL_KEYS, approx_distinct=True) if approx_distinct else stored.daily
 
 
 def national_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,17 +47,12 @@ def national_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Market series ``(commodity, state, market, ds, y, n_quotes)``."""
-    return SR.market_series(C.modelling_rows(clean(spark, data_dir)), SERIES_KEYS)
+    return price_store(spark, data_dir).series
 
 
 def all_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Market series plus one national series per commodity with state and
-    market null, as ``(commodity, state, market, ds, y)``. Both come from one
-    cleaning of the quotes and one count of its price cells."""
-    cells = R.price_cells(C.modelling_rows(clean(spark, data_dir)), NATIONAL_KEYS)
-    markets = SR.series_from_cells(cells, SERIES_KEYS).select(*SERIES_KEYS, "ds", "y")
-    daily_table = R.daily_from_cells(cells, NATIONAL_KEYS)
-    nat = SR.observed_series(daily_table, NATIONAL_KEYS, "price_date", "modal_price_median").select(
-        "commodity", F.lit(None).cast("string").alias("state"),
-        F.lit(None).cast("string").alias("market"), "ds", "y")
-    return markets.unionByName(nat)
+    market null, as ``(commodity, state, market, ds, y)``."""
+    none = F.lit(None).cast("string")
+    national = national_series(spark, data_dir).select("commodity", none.alias("state"), none.alias("market"), "ds", "y")
+    return market_series(spark, data_dir).select(*SERIES_KEYS, "ds", "y").unionByName(national)

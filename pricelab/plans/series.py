@@ -6,8 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelab.operators import clean as C
-from pricelab.operators import rollup as R
 from pricelab.operators import series as SR
 from pricelab.operators.explore import market_premium
 from pricelab.plans import common
@@ -25,11 +23,8 @@ def market_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def market_premium_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each market series against its crop's national daily median, from one count
-    of the price cells."""
-    cells = R.price_cells(C.modelling_rows(common.clean(spark, data_dir)), N)
-    series = SR.series_from_cells(cells, K).select(*K, "ds", "y")
-    return market_premium(series, R.daily_from_cells(cells, N), K)
+    """Each market series against its crop's national daily median."""
+    return market_premium(_ms(spark, data_dir), common.daily(spark, data_dir), K)
 
 
 def _ms(spark, data_dir):
