@@ -87,3 +87,18 @@ def backtest_sma(s: DataFrame, keys: list[str], test_frac: float = 0.2) -> DataF
         (F.avg(ape) * 100.0).alias("mape"), F.count(F.lit(1)).alias("n_test"),
     ).select(*keys, F.concat(F.lit("SMA-"), F.col("_w").cast("string")).alias("model"),
              "rmse", "mae", "mape", F.col("_ntrain").alias("n_train"), "n_test")
+
+
+def track_forecasts(paths: DataFrame, observed: DataFrame, keys: list[str]) -> DataFrame:
+    """Errors of forecast paths on the days that were observed since, per key and
+    model. Figures without such a day are null; the band counts only where
+    both bounds are given."""
+    met = join_on_keys(paths, observed.select(*keys, "ds", "y"), [*keys, "ds"], "left")
+    e, y = F.col("forecast") - F.col("y"), F.col("y")
+    inside = F.when(F.col("lower").isNotNull() & F.col("upper").isNotNull(),
+                    y.between(F.col("lower"), F.col("upper")).cast("int"))
+    return met.groupBy(*keys, "model").agg(
+        F.count("*").alias("path_days"), F.count("y").alias("scored_days"),
+        F.sqrt(F.avg(e * e)).alias("rmse"), F.avg(F.abs(e)).alias("mae"),
+        (F.avg(F.when(y != 0, F.abs(e) / F.abs(y))) * 100).alias("mape"),
+        F.avg(e).alias("bias"), (F.avg(inside) * 100).alias("inside_pct"))

@@ -53,11 +53,14 @@ def date_column_candidates(columns: list[str]) -> list[str]:
 
 
 def detect_date_columns(df: DataFrame, reader=parse_day_first) -> DataFrame:
-    """For each date-named column: valid values (text read by ``reader``,
-    timestamps when non-null), their share of all rows, their range, and
-    whether more than half of all rows are valid."""
+    """For each date-named column of text, dates or timestamps: valid values (text
+    read by ``reader``, others when non-null), their share of all rows, their
+    range, and whether more than half of all rows are valid."""
     types = dict(df.dtypes)
-    cands = date_column_candidates(df.columns)
+    cands = [c for c in date_column_candidates(df.columns) if types[c] in ("string", "date", "timestamp", "timestamp_ntz")]
+    if not cands:
+        return df.sparkSession.createDataFrame(
+            [], "column_name string, valid_count long, valid_pct double, min_date date, max_date date, is_date boolean")
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(cands):
         d = reader(F.col(c)) if types[c] == "string" else F.to_date(F.col(c))

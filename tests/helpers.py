@@ -30,11 +30,10 @@ def _norm(v, places: int):
         return v.date().isoformat() if (v.hour, v.minute, v.second, v.microsecond) == (0, 0, 0, 0) else v.isoformat()
     if isinstance(v, dt.date):
         return v.isoformat()
-    if isinstance(v, (list, tuple)) or hasattr(v, "tolist"):
-        seq = v.tolist() if hasattr(v, "tolist") else v
-        return tuple(_norm(x, places) for x in seq)
-    if hasattr(v, "item"):
-        return _norm(v.item(), places)
+    if hasattr(v, "tolist"):  # an array, or a single value of one
+        return _norm(v.tolist(), places)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x, places) for x in v)
     return v
 
 

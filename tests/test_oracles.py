@@ -7,6 +7,7 @@ from pricelab.plans import cleaning as PC
 from pricelab.plans import decisions as PD
 from pricelab.plans import explore as PX
 from pricelab.plans import feed as PF
+from pricelab.plans import monitoring as PM
 from pricelab.plans import profiling as PQ
 from pricelab.plans import series as PS
 
@@ -83,6 +84,9 @@ CASES = {
     "backtest_sma": (PD.backtest_sma, PD.BACKTEST_SMA_SQL),
     "forecast_sma": (PD.forecast_sma, PD.FORECAST_SMA_SQL),
     "forecast_naive": (PD.forecast_naive, PD.FORECAST_NAIVE_SQL),
+    "forecast_tracking_job": (PM.forecast_tracking_job, PM.FORECAST_TRACKING_SQL),
+    "refresh_impact_job": (PM.refresh_impact_job, PM.REFRESH_IMPACT_SQL),
+    "drilldown_job": (PM.drilldown_job, PM.DRILLDOWN_SQL),
     "assign_tiers": (PD.assign_tiers, PD.ASSIGN_TIERS_SQL),
 }
 
