@@ -9,9 +9,12 @@ stands. All work is then done on phrases instead of byte positions:
 2. Parse: a phrase with its continuation, as far as any searched string that
    starts in the phrase can reach. If that occurs again, every start in the
    phrase repeats, and one copy stands for all.
-3. Order: only where the same phrase end has different surroundings, at the
-   edges of repeats, are single suffixes compared, each by its phrase suffix and
-   continuation up to the searched length.
+3. Blocks: where the same phrase end has different surroundings, at the edges of
+   repeats, the phrase's starts are compared again in small blocks, in the same
+   way: by the text that all strings of a block share, and by all they reach.
+4. Order: only blocks that still differ around the same text are compared by
+   single suffixes, each by its phrase suffix and continuation up to the
+   searched length.
 
 Suffixes need no total order here, since only equality up to the searched
 length matters. So they are grouped by 64-bit fingerprints, which spread evenly
@@ -33,10 +36,12 @@ from pricelab.sources.tables import read_table
 
 TRIGGER = 16  # bytes the rolling hash looks at
 PHRASE = 64  # mean bytes from one trigger to the next, a power of two
+BLOCK = 16  # starts that are compared together at the edges of repeats
 
 
 def phrase_runs(prints: Prints, length: int) -> tuple[np.ndarray, ...]:
-    """Runs of starts that share their triggers: ``first``, ``last``, ``core``, ``seen``.
+    """Runs of starts that share their triggers: ``first``, ``last``, ``core``, ``seen``
+    and ``anchor``, the place where the core begins.
 
     The core of a searched string begins at its first trigger, or half a length
     before that if the trigger is further away, and ends half a length after the
@@ -46,7 +51,7 @@ def phrase_runs(prints: Prints, length: int) -> tuple[np.ndarray, ...]:
     """
     n, half = prints.n - length + 1, length // 2
     if n < 1:
-        return (np.zeros(0, np.int64),) * 4
+        return (np.zeros(0, np.int64),) * 5
     hit = np.flatnonzero(prints.every(TRIGGER) & (PHRASE - 1) == 0)
     # The first or the last trigger in reach can only change at these starts.
     reach = length - TRIGGER
@@ -60,7 +65,43 @@ def phrase_runs(prints: Prints, length: int) -> tuple[np.ndarray, ...]:
     new = np.concatenate(([True], (core[1:] != core[:-1]) | (end[1:] != end[:-1])))
     first, core, end = first[new], core[new], end[new]
     last = np.append(first[1:], n) - 1
-    return first, last, np.where(end == 0, 0, prints.of(core, end) | 1), prints.of(first, last + length)
+    return first, last, np.where(end == 0, 0, prints.of(core, end) | 1), prints.of(first, last + length), core
+
+
+def blocks(first: np.ndarray, last: np.ndarray, anchor: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Runs cut into blocks of ``BLOCK`` starts, counted from the anchor, so equal
+    strings lie in equal blocks: the run of each block, its first and last
+    start, and the place where the whole block would begin."""
+    low = (first - anchor) // BLOCK
+    size = (last - anchor) // BLOCK - low + 1
+    run = np.repeat(np.arange(len(first)), size)
+    begin = anchor[run] + BLOCK * (low[run] + np.arange(len(run)) - np.repeat(np.cumsum(size) - size, size))
+    return run, np.maximum(begin, first[run]), np.minimum(begin + BLOCK - 1, last[run]), begin
+
+
+def _narrowed(spark: SparkSession, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What runs of starts tell without a look at each start.
+
+    A run that is seen more than once repeats as a whole: ``first`` and ``last`` of
+    these. Where a core stands in several surroundings, single starts may
+    repeat too: one run for each surrounding, and how many there are."""
+    place = F.struct("doc_id", "h", "first", "last", "anchor")
+    contexts = staged(spark, runs.groupBy("seen", "core").agg(F.sum("n").alias("n"), F.min(place).alias("one")), "phrases")
+    again = staged(spark, contexts.where("n > 1").select(F.col("seen").alias("key")), "phrases")
+    edges = contexts.groupBy(F.col("core").alias("c")).count().where("count > 1")
+    still_open = contexts.join(edges, F.col("core") == F.col("c"), "left_semi").select("one.*", "n")
+    return with_known(runs, "seen", again).select("doc_id", "h", "first", "last"), still_open
+
+
+RUNS = "doc_id long, h int, first int, last int, core long, seen long, anchor int, n long"
+
+
+def _runs(batch: pa.RecordBatch, row: np.ndarray | pa.Array, *columns: np.ndarray) -> pa.RecordBatch:
+    """Rows of ``RUNS``, each for the text in ``row`` of the batch."""
+    kinds = [np.int32, np.int32, np.int64, np.int64, np.int32, np.int64]
+    return pa.RecordBatch.from_arrays(
+        [batch.column(i).take(pa.array(row)) for i in (0, 1)] + [pa.array(c.astype(k)) for c, k in zip(columns, kinds)],
+        ["doc_id", "h", "first", "last", "core", "seen", "anchor", "n"])
 
 
 def _same(a: DataFrame, b: DataFrame) -> F.Column:
@@ -76,12 +117,18 @@ def repeated_spans(spark: SparkSession, keyed: DataFrame, length: int) -> DataFr
 
     def runs(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = [phrase_runs(byte_prints(t), length) for t in batch.column(2).to_pylist()]
-        row = pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found]))
-        first, last, core, seen = (np.concatenate(c) for c in zip(*found))
-        return pa.RecordBatch.from_arrays(
-            [batch.column(0).take(row), batch.column(1).take(row), pa.array(first.astype(np.int32)),
-             pa.array(last.astype(np.int32)), pa.array(core), pa.array(seen)],
-            ["doc_id", "h", "first", "last", "core", "seen"])
+        row = np.repeat(np.arange(len(found)), [len(f[0]) for f in found])
+        return _runs(batch, row, *(np.concatenate(c) for c in zip(*found)), np.ones(len(row)))
+
+    def smaller(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found = []
+        for i, (text, edges) in enumerate(zip(unpacked(batch.column(2)), batch.column(3).to_pylist())):
+            first, last, anchor, n = np.array([(e["first"], e["last"], e["anchor"], e["n"]) for e in edges]).T
+            run, first, last, begin = blocks(first, last, anchor)
+            prints = byte_prints(text)
+            found.append((np.full(len(run), i), first, last, prints.of(begin + BLOCK - 1, begin + length),
+                          prints.of(first, last + length), begin, n[run]))
+        return _runs(batch, *(np.concatenate(c) for c in zip(*found)))
 
     def starts(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows, prints, places = [], [], []
@@ -104,29 +151,27 @@ def repeated_spans(spark: SparkSession, keyed: DataFrame, length: int) -> DataFr
                                           ["doc_id", "h", "print", "n", "places"])
 
     dictionary = per_batch(keyed, cores, "core long").groupBy("core").count().where("count > 1 and core <> 0")
-    parsed = per_batch(keyed, runs, "doc_id long, h int, first int, last int, core long, seen long")
     known = staged(spark, dictionary.select(F.col("core").alias("key")).unionByName(
         spark.range(1).select(F.col("id").alias("key"))), "phrases")
-    parsed = staged(spark, with_known(parsed, "core", known), "phrases")
-
-    place = F.struct("doc_id", "h", "first", "last")
-    cut = parsed.where("core <> 0")
-    contexts = staged(spark, cut.groupBy("seen", "core").agg(F.count("*").alias("n"), F.min(place).alias("one")), "phrases")
-    edges = contexts.groupBy(F.col("core").alias("c")).count().where("count > 1")
-    single = contexts.join(edges, F.col("core") == F.col("c"), "left_semi").select("one.*", "n")
-    single = single.unionByName(parsed.where("core = 0").select("doc_id", "h", "first", "last", F.lit(1).alias("n")))
-    single = single.groupBy("doc_id", "h").agg(F.collect_list(F.struct("first", "last", "n")).alias("edges"))
+    parsed = staged(spark, with_known(per_batch(keyed, runs, RUNS), "core", known), "phrases")
 
     texts = packed(keyed)
-    open_texts = texts.join(single, _same(texts, single)).select(texts.doc_id, texts.h, "text", "edges")
-    suffixes = staged(spark, per_batch(open_texts, starts, "doc_id long, h int, print long, n long, places array<int>"),
-                      "phrases")
+
+    def with_texts(edges: DataFrame) -> DataFrame:
+        listed = edges.groupBy("doc_id", "h").agg(F.collect_list(F.struct("first", "last", "anchor", "n")).alias("edges"))
+        return texts.join(listed, _same(texts, listed)).select(texts.doc_id, texts.h, "text", "edges")
+
+    whole, still_open = _narrowed(spark, parsed.where("core <> 0"))
+    in_blocks = staged(spark, per_batch(with_texts(still_open), smaller, RUNS), "phrases")
+    whole_blocks, still_open = _narrowed(spark, in_blocks)
+    # Starts without a trigger in reach have no anchor to count blocks from.
+    alone = parsed.where("core = 0").select("doc_id", "h", "first", "last", "anchor", "n")
+    suffixes = staged(spark, per_batch(with_texts(still_open.unionByName(alone)), starts,
+                                       "doc_id long, h int, print long, n long, places array<int>"), "phrases")
     twice = suffixes.groupBy(F.col("print").alias("key")).agg(F.sum("n").alias("total")).where("total > 1").select("key")
-    at_edges = with_known(suffixes, "print", staged(spark, twice, "phrases")).select(
+    single = with_known(suffixes, "print", staged(spark, twice, "phrases")).select(
         "doc_id", "h", F.explode("places").alias("first")).select("doc_id", "h", "first", F.col("first").alias("last"))
-    again = staged(spark, contexts.where("n > 1").select(F.col("seen").alias("key")), "phrases")
-    whole = with_known(cut, "seen", again).select("doc_id", "h", "first", "last")
-    return merged_spans(whole.unionByName(at_edges))
+    return merged_spans(whole.unionByName(whole_blocks).unionByName(single))
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, length: int = 400, id_col: str = "doc_id",
