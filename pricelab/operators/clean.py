@@ -7,7 +7,7 @@ clean table keeps every quote for audit.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelab.functions.dates import parse_mdy_or_fail
@@ -171,17 +171,14 @@ def checked_thresholds(raw: DataFrame, keys: list[str], q: float = 0.95, k: floa
     The same pass checks every quote date, whatever a later query reads or
     filters, and fails on one that is null or no month/day/year date.
     """
-    found = Observation()
-    bad = F.try_to_date(F.col(date_col), "M/d/yyyy").isNull()
-    # Metrics need every column of their input, so it holds only the few used here.
-    watched = raw.select(*keys, "min_price", "max_price", "modal_price", date_col).observe(
-        found, F.count_if(bad).alias("n"), F.max(F.when(bad, F.coalesce(date_col, F.lit("null")))).alias("one"))
-    thresholds = sized_broadcast(outlier_thresholds(apply_zero_rules(watched), keys, q, k))
-    # Spark leaves metrics out where it finds that nothing is to be read.
-    dates = {"n": 0} if raw.isEmpty() else found.get
-    if dates["n"]:
-        raise ValueError(f"unparsable {date_col}: {dates['one']}")
-    return thresholds
+    bad = F.when(F.try_to_date(F.col(date_col), "M/d/yyyy").isNull(), F.coalesce(date_col, F.lit("null")))
+    counted = (apply_zero_rules(raw).withColumn("_bad", bad).groupBy(*keys, "modal_price")
+               .agg(F.count(F.lit(1)).alias("_w"), F.max("_bad").alias("_bad")))
+    found = sized_broadcast(counted.groupBy(*keys).agg(
+        F.percentile("modal_price", F.lit(q), F.col("_w")).alias("p95_modal"), F.max("_bad").alias("_bad")))
+    if wrong := found.where("_bad is not null").select("_bad").limit(1).collect():
+        raise ValueError(f"unparsable {date_col}: {wrong[0][0]}")
+    return found.select(*keys, "p95_modal", (F.col("p95_modal") * F.lit(k)).alias("outlier_threshold"))
 
 
 def clean_quotes(raw: DataFrame, keys: list[str] | None = None, keep_rule_flags: bool = False,
