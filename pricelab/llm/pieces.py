@@ -1,13 +1,18 @@
 """SentencePiece encoding and decoding as joins with the piece table.
 
 Every distinct word becomes a lattice: its substrings are joined to the pieces,
-the matches are grouped by word, and a fold over the end positions keeps the
-best path to each (Viterbi). The path has the highest sum of piece scores. For a
-model trained by merges this can differ from the library's own greedy merges;
-decoding returns the text either way.
+the matches are grouped by word, and a fold over them keeps the path to each
+position (Viterbi).
 
-A text is cut into words only where its best path has a piece end, so the paths
-of the words make up the best path of the whole text.
+The model was trained by merges, and its scores are the order of the merges, so
+their sum says nothing. A path is right when merging the characters of any two
+neighbouring pieces would leave just these two. That takes a look at the merges
+that would cross the border between them, and these are edges of the lattice. One
+path to each position passes, and it has the ids that the sentencepiece library
+gives.
+
+A text is cut into words only where a piece ends, so the paths of the words make
+up the path of the whole text.
 
 Texts are handled in blocks that number their distinct words, so that the join
 with the encoded words sends one row for each word of a block, not one for each
@@ -19,7 +24,7 @@ from __future__ import annotations
 import os
 import re
 import uuid
-from array import array
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,28 +37,56 @@ from pricelab.llm.common import id_and_text, per_batch, staged
 from pricelab.sources.tables import read_table
 
 SPACE = "▁"
-MAX_WORD = 48  # longer words are cut into the pieces of their best path
+MAX_WORD = 48  # longer words are cut into the pieces of their path
 WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-UNKNOWN = 1000.0  # a character without a piece scores so much less than the worst piece
+NEVER = float("inf")
+# The symbols that touch one end of a piece while it is merged: their length, and
+# the merges that make them and use them up.
+ENDS = "array<struct<n int, made double, gone double>>"
+PIECES = pa.schema([("piece", pa.string()), ("id", pa.int32()), ("rank", pa.float64()), ("bytes", pa.string())] + [
+    (side, pa.list_(pa.struct([("n", pa.int32()), ("made", pa.float64()), ("gone", pa.float64())])))
+    for side in ("before", "after")])
 BLOCK_BYTES = 8 << 20  # text that shares one numbering of words
 WORDS_PER_TASK = 50_000  # a word has up to a few hundred substrings
 
 
+def merge_ends(piece: str, ranks: dict[str, float]) -> tuple[list, list] | None:
+    """What touches the left and the right end of ``piece`` while its characters
+    are merged, lowest rank first, as in ``ENDS``. None if they end up otherwise."""
+    parts, made = list(piece), [-1.0] * len(piece)
+    left, right = [], []
+    while len(parts) > 1:
+        rank, i = min((ranks.get(parts[i] + parts[i + 1], NEVER), i) for i in range(len(parts) - 1))
+        if rank == NEVER:
+            return None
+        if i == 0:
+            left.append((len(parts[0]), made[0], rank))
+        if i + 2 == len(parts):
+            right.append((len(parts[-1]), made[-1], rank))
+        parts[i:i + 2], made[i:i + 2] = [parts[i] + parts[i + 1]], [rank]
+    whole = (len(piece), made[0], NEVER)
+    return [*left, whole], [*right, whole]
+
+
 def piece_table(spark: SparkSession, model: str) -> DataFrame:
-    """``piece``, ``id``, ``score`` and ``bytes`` (hexadecimal) of a model file.
+    """``piece``, ``id``, ``rank`` and ``bytes`` (hexadecimal) of a model file, and
+    the ``before`` and ``after`` ends of each piece.
 
-    Pieces that stand for one byte have no ``piece`` to match. Control and
-    unknown pieces are left out.
+    ``rank`` is the place of a piece in the order of merges. Pieces that stand for
+    one byte have no ``piece`` to match. Control and unknown pieces are left out.
     """
     m = sentencepiece.SentencePieceProcessor(model_file=model)
+    ids = [i for i in range(m.get_piece_size()) if not (m.is_control(i) or m.is_unknown(i) or m.is_unused(i))]
+    ranks = {m.id_to_piece(i): -float(m.get_score(i)) for i in ids if not m.is_byte(i)}
     rows = []
-    for i in range(m.get_piece_size()):
+    for i in ids:
         piece = m.id_to_piece(i)
         if m.is_byte(i):
-            rows.append((None, i, 0.0, piece[3:5]))
-        elif not (m.is_control(i) or m.is_unknown(i) or m.is_unused(i)):
-            rows.append((piece, i, float(m.get_score(i)), piece.replace(SPACE, " ").encode().hex().upper()))
-    return spark.createDataFrame(rows, "piece string, id int, score double, bytes string")
+            rows.append((None, i, None, piece[3:5], None, None))
+        else:
+            before, after = merge_ends(piece, ranks) or (None, None)
+            rows.append((piece, i, ranks[piece], piece.replace(SPACE, " ").encode().hex().upper(), before, after))
+    return spark.createDataFrame(pa.table(list(map(list, zip(*rows))), schema=PIECES))
 
 
 def _byte_ids(pieces: DataFrame) -> Column:
@@ -65,31 +98,48 @@ def _byte_ids(pieces: DataFrame) -> Column:
 def encode_words(words: DataFrame, pieces: DataFrame) -> DataFrame:
     """``word`` and its ``ids`` for a table that holds each ``word`` once.
 
-    A character without a piece becomes its UTF-8 bytes, at a score below that
-    of any piece.
+    A character without a piece becomes its UTF-8 bytes.
     """
-    known = pieces.where("piece is not null").select("piece", "id", "score")
-    limits = known.agg(F.max(F.length("piece")), F.min("score")).first()
-    longest, worst = int(limits[0] or 1), float(limits[1] or 0.0)
+    # A piece that its own characters do not merge into never comes up.
+    known = pieces.where("before is not null").drop("bytes")
+    longest = int(known.agg(F.max(F.length("piece"))).first()[0] or 1)
     byte_ids = _byte_ids(pieces)
     starts = words.select("word", F.explode(F.sequence(F.lit(1), F.length("word"))).alias("start"))
     parts = starts.select("word", "start", F.explode(F.sequence(
         F.lit(1), F.least(F.lit(longest), F.length("word") - F.col("start") + 1))).alias("n"))
     parts = parts.withColumn("part", F.col("word").substr(F.col("start"), F.col("n")))
     edges = parts.join(F.broadcast(known), F.col("part") == F.col("piece"), "left").where("piece is not null or n = 1")
-    lattice = edges.groupBy("word").agg(F.collect_list(F.struct(
-        (F.col("start") + F.col("n")).alias("end"), F.coalesce("score", F.lit(worst - UNKNOWN)).alias("score"), "start",
-        "id")).alias("edges"))
-    # best[j]: score of the best path to position j, with the start and the piece of its last edge.
-    begin = F.array(F.struct(F.lit(0.0).alias("score"), F.lit(0).alias("start"), F.lit(None).cast("int").alias("id")))
-
-    def reach(best: Column, end: Column) -> Column:
-        into = F.filter("edges", lambda e: e.end == end)
-        paths = F.transform(into, lambda e: F.struct((best[e.start - 1].score + e.score).alias("score"),
-                                                     e.start.alias("start"), e.id.alias("id")))
-        return F.concat(best, F.array(F.array_max(paths)))
-
-    best = lattice.select("word", F.aggregate(F.sequence(F.lit(2), F.length("word") + 1), begin, reach).alias("best"))
+    alone = F.array(F.struct(F.lit(1).alias("n"), F.lit(-1.0).alias("made"), F.lit(NEVER).alias("gone")))
+    edge = F.struct((F.col("start") + F.col("n")).alias("end"), "start", "id", F.coalesce("rank", F.lit(NEVER)).alias("rank"),
+                    F.coalesce("before", alone).alias("before"), F.coalesce("after", alone).alias("after"))
+    lattice = edges.groupBy("word").agg(F.array_sort(F.collect_list(edge)).alias("edges"))
+    place = lambda start, end: start * (MAX_WORD + 2) + end
+
+    def crossed(ranks: Column, last: Column, e: Column) -> Column:
+        """Whether a merge across the start of ``e`` comes before those that make
+        ``last`` and ``e`` whole. Of equal merges the left one comes first."""
+
+        def first(a: Column, b: Column) -> Column:
+            over = F.coalesce(F.try_element_at(ranks, place(e.start - a.n, e.start + b.n)), F.lit(NEVER))
+            when = F.greatest(over, a.made, b.made)
+            return (when < a.gone) & (when <= b.gone)
+
+        return F.exists(last.after, lambda a: F.exists(e.before, lambda b: first(a, b)))
+
+    # best[j]: the last edge of the path to position j. Edges come by their end.
+    begin = F.array(F.struct(F.lit(1).alias("end"), F.lit(0).alias("start"), F.lit(None).cast("int").alias("id"),
+                             F.lit(0.0).alias("rank"), F.array().cast(ENDS).alias("before"),
+                             F.array().cast(ENDS).alias("after")))
+
+    def path(ranks: Column) -> Column:
+        reach = lambda best, e: F.when((F.size(best) < e.end) & ~crossed(ranks, best[e.start - 1], e),
+                                       F.concat(best, F.array(e))).otherwise(best)
+        return F.aggregate("edges", begin, reach)
+
+    # The rank of the piece between two places of the word. As the only item of an
+    # array it is worked out once for a word, not at every look.
+    ranks = F.map_from_entries(F.transform("edges", lambda e: F.struct(place(e.start, e.end), e["rank"])))
+    best = lattice.select("word", F.transform(F.array(ranks), path)[0].alias("best"))
 
     def spelled(at: Column) -> Column:
         raw = F.encode(F.col("word").substr(at, F.lit(1)), "UTF-8")
@@ -111,36 +161,43 @@ class WordCutter:
     A run of spaces stays with the word after it: no piece crosses the place
     before the run. If the table has pieces with a space after another character,
     the whole text counts as one word. A word of over ``MAX_WORD`` characters is
-    cut into the pieces of its best path, in time linear in its length.
+    cut into the pieces of its path, in time linear in its length.
     """
 
-    def __init__(self, scores: dict[str, float]):
-        self.scores = scores
-        self.longest = max(map(len, scores), default=1)
-        self.unknown = min(scores.values(), default=0.0) - UNKNOWN
-        self.spaces_lead = not any(SPACE in piece.lstrip(SPACE) for piece in scores)
+    def __init__(self, ranks: dict[str, float]):
+        self.ranks = ranks
+        self.longest = max(map(len, ranks), default=1)
+        self.spaces_lead = not any(SPACE in piece.lstrip(SPACE) for piece in ranks)
 
     def __call__(self, text: str) -> list[str]:
         words = WORDS.findall(text) if self.spaces_lead else [text]
         if max(map(len, words)) <= MAX_WORD:
             return words
-        return [part for word in words for part in (self._best_path(word) if len(word) > MAX_WORD else (word,))]
-
-    def _best_path(self, word: str) -> list[str]:
-        score_of, best, starts = self.scores.get, array("d", [0.0]), array("q", [0])
+        return [part for word in words for part in (self._path(word) if len(word) > MAX_WORD else (word,))]
+
+    def stay_apart(self, left: str, right: str) -> bool:
+        """Whether merging the characters of both gives ``left`` and ``right``."""
+        parts = list(left + right)
+        while len(parts) > 1:
+            rank, i = min((self.ranks.get(parts[i] + parts[i + 1], NEVER), i) for i in range(len(parts) - 1))
+            if rank == NEVER:
+                break
+            parts[i:i + 2] = [parts[i] + parts[i + 1]]
+        return parts == ([left, right] if left else [right])
+
+    def _path(self, word: str) -> list[str]:
+        stay_apart = lru_cache(1 << 16)(self.stay_apart)
+        last = [""]  # the last piece of the path to each place
         for end in range(1, len(word) + 1):
-            start = end - 1
-            top = best[start] + score_of(word[start], self.unknown)
-            for i in range(end - 2, max(end - self.longest, 0) - 1, -1):
-                score = score_of(word[i:end])
-                if score is not None and best[i] + score > top:
-                    top, start = best[i] + score, i
-            best.append(top)
-            starts.append(start)
+            for start in range(max(end - self.longest, 0), end):
+                part = word[start:end]
+                if (start == end - 1 or part in self.ranks) and stay_apart(last[start], part):
+                    last.append(part)
+                    break
         parts, end = [], len(word)
         while end:
-            parts.append(word[starts[end]:end])
-            end = starts[end]
+            parts.append(last[end])
+            end -= len(last[end])
         return parts[::-1]
 
 
@@ -205,7 +262,7 @@ def encode(spark: SparkSession, docs: DataFrame, pieces: DataFrame, id_col: str
     A text gets a space in front, and every word keeps the spaces before it.
     Words are encoded once however often they occur.
     """
-    numbering = WordNumbering(WordCutter({r.piece: r.score for r in pieces.where("piece is not null").collect()}))
+    numbering = WordNumbering(WordCutter({r.piece: r.rank for r in pieces.where("piece is not null").select("piece", "rank").collect()}))
     texts = staged(spark, per_batch(id_and_text(docs, id_col, text_col), numbering, WordNumbering.SCHEMA), "pieces")
     used = texts.select("block", "first", F.posexplode("fresh").alias("i", "word")).select(
         F.col("block").alias("of_block"), (F.col("first") + F.col("i")).alias("number"), "word")

@@ -1,47 +1,49 @@
 import os
 
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from pricelab.llm.pieces import SPACE, WordCutter, decode, document_pieces, encode, encode_words, piece_table
+from pricelab.llm.pieces import NEVER, SPACE, WordCutter, decode, document_pieces, encode, piece_table
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def best_score(word, scores, worst):
-    """Highest sum of scores over all ways to cut a word, by plain recursion from the left."""
-    best = [0.0] + [float("-inf")] * len(word)
-    for end in range(1, len(word) + 1):
-        for start in range(end):
-            part = word[start:end]
-            score = scores.get(part, worst - 1000 if len(part) == 1 else float("-inf"))
-            best[end] = max(best[end], best[start] + score)
-    return best[-1]
+def merged(text, ranks):
+    """Pieces of a whole text, by merging the leftmost pair of the lowest rank until none is left."""
+    parts = list(text)
+    while len(parts) > 1:
+        rank, i = min((ranks.get(a + b, NEVER), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
+        if rank == NEVER:
+            break
+        parts[i:i + 2] = [parts[i] + parts[i + 1]]
+    return parts
 
 
-def test_paths_have_the_best_score(spark):
-    pieces = piece_table(spark, MODEL)
-    rows = pieces.where("piece is not null").collect()
-    scores, by_id = {r.piece: r.score for r in rows}, {r.id: r.score for r in rows}
-    words = [SPACE + w for w in ["the", "thingly", "unbelievable", "größer", "x", "aaaaaaa", "internationalisation", "(a,b)"]]
-    found = encode_words(spark.createDataFrame([(w,) for w in words], "word string"), pieces).collect()
-    assert {r.word for r in found} == set(words)
-    for r in found:
-        assert sum(by_id[i] for i in r.ids) == best_score(r.word, scores, min(scores.values()))
-
-
-def test_cuts_keep_the_best_score():
-    texts = ["if x:\n        return  y\n" + " " * 60 + "z", "internationalisation" * 9, "https://site.org/" + "some-long-path/" * 12,
-             "東京都は日本の首都であり世界最大の都市の一つである。" * 4, "first line\nsecond\nthird" * 5, "first\nsecond\n" * 9, " "]
+def test_ids_are_those_of_the_library(spark, small_dir):
+    odd = ["the", "internationalisation " * 3, "internationalisation" * 9, "if x:\n        return  y\n" + " " * 60 + "z",
+           "東京都は日本の首都であり世界最大の都市の一つである。" * 4, "größe 👩‍👩‍👧 ok", "aaaaaaa", "y" * 500, " ", "", "\x00\t\r\n",
+           "https://site.org/" + "some-long-path/" * 12, "first\nsecond\n" * 9]
+    stored = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    docs = stored.unionByName(spark.createDataFrame([(-1 - i, t) for i, t in enumerate(odd)], stored.schema))
+    texts = {r.doc_id: r.text for r in docs.collect()}
+    library = SentencePieceProcessor(model_file=MODEL)
+    found = {r.doc_id: r.ids for r in encode(spark, docs, piece_table(spark, MODEL)).collect()}
+    assert found.keys() == texts.keys()
+    assert [i for i, t in texts.items() if found[i] != library.encode(t)] == []
+
+
+def test_long_words_are_cut_at_ends_of_pieces():
+    texts = ["internationalisation" * 9, "https://site.org/" + "some-long-path/" * 12, "first\nsecond\nthird" * 5, "a b" * 30, " "]
     model = SentencePieceProcessor(model_file=MODEL)
-    given = {model.id_to_piece(i): model.get_score(i) for i in range(259, model.get_piece_size())}
+    given = {model.id_to_piece(i): -model.get_score(i) for i in range(259, model.get_piece_size())}
     # A made-up piece with a space inside.
-    for scores in (given, given | {f"t{SPACE}line": -1.0}):
-        worst, cut = min(scores.values()), WordCutter(scores)
+    for ranks in (given, given | {f"a{SPACE}": 1.0}):
+        cut = WordCutter(ranks)
         for text in texts:
             text = SPACE + text.replace(" ", SPACE)
             words = cut(text)
             assert "".join(words) == text
-            assert sum(best_score(w, scores, worst) for w in words) == best_score(text, scores, worst)
+            assert [part for w in words for part in merged(w, ranks)] == merged(text, ranks)
 
 
 def test_round_trip(spark):
