@@ -223,7 +223,7 @@ def backtest(spark: SparkSession, s: DataFrame, keys: list[str], test_frac: floa
     sees only the training rows and forecasts through the last test date;
     Spark then aligns the paths with the observed test dates (interpolated
     days are never scored) and computes RMSE, MAE and MAPE per candidate.
-    A failed candidate has no score row; see ``backtest_status``.
+    A failed candidate has no score row.
     """
     from pricelab.operators.evaluate import align_predictions, forecast_metrics
     from pricelab.operators.series import chronological_split

@@ -114,11 +114,20 @@ def match_targets(df: DataFrame, col: str, targets: DataFrame) -> DataFrame:
 
 
 def duplicate_count(df: DataFrame, name: str) -> DataFrame:
-    """Rows and exact repeated rows beyond the first (nulls equal nulls)."""
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_c"))
-    return groups.agg(F.sum("_c").alias("rows"), F.sum(F.col("_c") - 1).alias("duplicate_rows")).select(
-        F.lit(name).alias("table_name"), F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
-        F.coalesce("duplicate_rows", F.lit(0)).cast("long").alias("duplicate_rows"))
+    """Rows and exact repeated rows beyond the first (nulls equal nulls).
+
+    Rows are first counted by a fingerprint of all columns, so eight bytes a row
+    are shuffled. Only rows whose fingerprint repeats are then compared whole.
+    """
+    marked = df.select(F.xxhash64(*df.columns).alias("_mark"), F.struct(*df.columns).alias("_row"))
+    marks = marked.groupBy("_mark").agg(F.count(F.lit(1)).alias("_c"))
+    repeated = sized_broadcast(marks.where("_c > 1").select("_mark"))
+    groups = marked.join(repeated, "_mark", "left_semi").groupBy("_row").agg(F.count(F.lit(1)).alias("_c"))
+    none = F.lit(0).cast("long")
+    counts = df.agg(F.count(F.lit(1)).alias("rows"), none.alias("duplicate_rows")).unionByName(
+        groups.agg(none.alias("rows"), F.sum(F.col("_c") - 1).alias("duplicate_rows")))
+    return counts.groupBy(F.lit(name).alias("table_name")).agg(
+        F.sum("rows").alias("rows"), F.sum("duplicate_rows").alias("duplicate_rows"))
 
 
 def numeric_profile(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
