@@ -116,18 +116,31 @@ def match_targets(df: DataFrame, col: str, targets: DataFrame) -> DataFrame:
 def duplicate_count(df: DataFrame, name: str) -> DataFrame:
     """Rows and exact repeated rows beyond the first (nulls equal nulls).
 
-    Rows are first counted by a fingerprint of all columns, so eight bytes a row
-    are shuffled. Only rows whose fingerprint repeats are then compared whole.
+    Rows are counted by the first 128 bits of the SHA-256 digest of all their
+    values, so what is shuffled does not grow with their width, however many repeat.
     """
-    marked = df.select(F.xxhash64(*df.columns).alias("_mark"), F.struct(*df.columns).alias("_row"))
-    marks = marked.groupBy("_mark").agg(F.count(F.lit(1)).alias("_c"))
-    repeated = sized_broadcast(marks.where("_c > 1").select("_mark"))
-    groups = marked.join(repeated, "_mark", "left_semi").groupBy("_row").agg(F.count(F.lit(1)).alias("_c"))
+    digest = F.unhex(F.substring(F.sha2(F.concat(*[_exact_text(f) for f in df.schema.fields]), 256), 1, 32))
+    groups = df.groupBy(digest.alias("_digest")).agg(F.count(F.lit(1)).alias("_c"))
     none = F.lit(0).cast("long")
-    counts = df.agg(F.count(F.lit(1)).alias("rows"), none.alias("duplicate_rows")).unionByName(
-        groups.agg(none.alias("rows"), F.sum(F.col("_c") - 1).alias("duplicate_rows")))
-    return counts.groupBy(F.lit(name).alias("table_name")).agg(
-        F.sum("rows").alias("rows"), F.sum("duplicate_rows").alias("duplicate_rows"))
+    return groups.agg(F.coalesce(F.sum("_c"), none).alias("rows"),
+                      F.coalesce(F.sum(F.col("_c") - 1), none).alias("duplicate_rows")).select(
+        F.lit(name).alias("table_name"), "rows", "duplicate_rows")
+
+
+def _exact_text(field: T.StructField) -> Column:
+    """A text that two values of a column share only if they are equal, with its
+    length before it, so that texts of several columns can be joined."""
+    c = F.col(f"`{field.name}`")
+    if isinstance(field.dataType, (T.FloatType, T.DoubleType)):
+        text = F.when(c == 0, "0").otherwise(c.cast("string"))  # the two zeros are equal
+    elif isinstance(field.dataType, T.TimestampType):
+        text = F.unix_micros(c).cast("string")  # local times repeat when clocks go back
+    elif isinstance(field.dataType, (T.ArrayType, T.StructType)):
+        text = F.to_json(F.struct(c), {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+                                       "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
+    else:
+        text = c.cast("string")
+    return F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-"))
 
 
 def numeric_profile(df: DataFrame, cols: list[str] | None = None) -> DataFrame:

@@ -10,3 +10,10 @@ def test_only_equal_rows_count(spark):
     df = spark.createDataFrame(rows, "x string, y string, z double")
     assert duplicate_count(df, "t").collect() == [("t", 10, 4)]
     assert duplicate_count(df.limit(0), "t").collect() == [("t", 0, 0)]
+
+
+def test_rows_are_not_shuffled_whole(spark):
+    df = spark.createDataFrame([("a:1", "b"), ("a", "1:b"), ("a", "1:b")], "x string, y string")
+    counted = duplicate_count(df, "t")
+    assert counted.collect() == [("t", 3, 1)]
+    assert "Join" not in counted._jdf.queryExecution().executedPlan().toString()
