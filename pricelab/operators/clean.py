@@ -45,38 +45,22 @@ def apply_zero_rules(df: DataFrame, keep_flags: bool = False) -> DataFrame:
     columns ``rule1`` .. ``rule4`` record which rule fired on each row.
     """
     mn, mx, md = F.col("min_price"), F.col("max_price"), F.col("modal_price")
-    null = F.lit(None).cast("double")
-    false = F.lit(False)
-
-    # Each rule is materialised as a column before the next one reads it, so
-    # the plan stays a single projection chain without repeated sub-trees.
-    out = df.withColumn("rule1", F.coalesce(
-        (mx == 0) & (_nonzero_or_null(mn) | _nonzero_or_null(md)), false))
-    out = out.withColumn("_mx", F.when(F.col("rule1"), null).otherwise(mx))
-    mx = F.col("_mx")
-    out = out.withColumn("rule2", F.coalesce(
-        (mn == 0) & (md == 0) & (mx.isNull() | (mx == 0)), false))
-    r2 = F.col("rule2")
-    out = out.withColumns({
-        "_mn": F.when(r2, null).otherwise(mn),
-        "_mx2": F.when(r2, null).otherwise(mx),
-        "_md": F.when(r2, null).otherwise(md),
-    })
-    mn, mx, md = F.col("_mn"), F.col("_mx2"), F.col("_md")
-    out = out.withColumn("rule3", F.coalesce(
-        (mn == 0) & (_present_nonzero(mx) | _nonzero_or_null(md)), false))
-    out = out.withColumn("_mn3", F.when(F.col("rule3"), null).otherwise(mn))
-    mn = F.col("_mn3")
-    out = out.withColumn("rule4", F.coalesce(
-        (md == 0) & (_present_nonzero(mn) | _present_nonzero(mx)), false))
-    out = out.withColumns({
-        "min_price": mn,
-        "max_price": mx,
-        "modal_price": F.when(F.col("rule4"), null).otherwise(md),
-    }).drop("_mx", "_mn", "_mx2", "_md", "_mn3")
-    if not keep_flags:
-        out = out.drop("rule1", "rule2", "rule3", "rule4")
-    return out
+    # A price that an earlier rule has changed never decides a later one, so every
+    # rule is told from the raw prices. Were each built on the one before, a filter
+    # on the result would repeat the whole chain many times over.
+    rules = {
+        "rule1": (mx == 0) & (_nonzero_or_null(mn) | _nonzero_or_null(md)),
+        "rule2": (mn == 0) & (md == 0) & (mx.isNull() | (mx == 0)),
+        "rule3": (mn == 0) & (_present_nonzero(mx) | _nonzero_or_null(md)),
+        "rule4": (md == 0) & (_present_nonzero(mn) | _present_nonzero(mx)),
+    }
+    prices = {
+        "min_price": F.when(mn != 0, mn),
+        "max_price": F.when(mx != 0, mx),
+        "modal_price": F.when((md != 0) | (mn.isNull() & (mx.isNull() | (mx == 0))), md),
+    }
+    flags = {name: F.coalesce(hit, F.lit(False)) for name, hit in rules.items()} if keep_flags else {}
+    return df.withColumns(prices | flags)
 
 
 def exact_percentile(df: DataFrame, keys: list[str], value: str, q: float,

@@ -32,21 +32,36 @@ def market_series(rows: DataFrame, keys: list[str], date_col: str = "price_date"
     return series_from_cells(price_cells(rows, keys, date_col), keys, date_col)
 
 
-def series_from_cells(cells: DataFrame, keys: list[str], date_col: str = "price_date",
-                      partitions: int | None = None) -> DataFrame:
+def series_from_cells(cells: DataFrame, keys: list[str], date_col: str = "price_date") -> DataFrame:
     """:func:`market_series` from counted price cells: the median is the
-    count-weighted percentile of the day's distinct prices, so a hot market's
-    day never gathers its raw quotes in one task.
-
-    The cells are shuffled by the series key alone, so the day aggregation
-    and every later window over a series reuse that partitioning instead of
-    shuffling the series again; one partition holds whole series, bounded by
-    their days and distinct prices. ``partitions`` fixes their number."""
-    spread = cells.repartition(partitions, *keys) if partitions else cells.repartition(*keys)
-    return spread.groupBy(*keys, F.col(date_col).alias("ds")).agg(
-        F.percentile(F.col("modal_price"), F.lit(0.5), F.col("quotes")).alias("y"),
-        F.sum("quotes").alias("n_quotes"),
-    )
+    count-weighted middle of the day's distinct prices, so a hot market's
+    day never gathers its raw quotes in one task."""
+    return series_from_medians(mark_medians(cells, keys, date_col), keys, date_col)
+
+
+def mark_medians(cells: DataFrame, keys: list[str], date_col: str = "price_date") -> DataFrame:
+    """Price cells with ``median_share``, the weight of their price in the median
+    of their series' day (1, or a half each for two middle prices, else 0),
+    and ``day_quotes``, the quotes of that day.
+
+    The date leads the sort, since it tells rows apart faster than names do."""
+    prices = Window.partitionBy(date_col, *keys).orderBy("modal_price")
+    priced = F.when(F.col("modal_price").isNotNull(), F.col("quotes"))
+    day = prices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    upto = F.sum(priced).over(prices.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    counted = cells.withColumns({"_upto": upto, "_all": F.sum(priced).over(day), "day_quotes": F.sum("quotes").over(day)})
+
+    def holds(rank):
+        return F.when((F.col("_upto") >= rank) & (F.col("_upto") - F.col("quotes") < rank) & priced.isNotNull(), 0.5).otherwise(0.0)
+    share = holds(F.ceil(F.col("_all") / 2)) + holds(F.floor(F.col("_all") / 2) + 1)
+    return counted.withColumn("median_share", share).drop("_upto", "_all")
+
+
+def series_from_medians(marked: DataFrame, keys: list[str], date_col: str = "price_date") -> DataFrame:
+    """:func:`market_series` from :func:`mark_medians`; cells without a share may be left out."""
+    return marked.groupBy(*keys, F.col(date_col).alias("ds")).agg(
+        F.sum(F.when(F.col("median_share") > 0, F.col("modal_price") * F.col("median_share"))).alias("y"),
+        F.max("day_quotes").alias("n_quotes"))
 
 
 def observed_series(daily: DataFrame, keys: list[str], date_col: str, value_col: str,

@@ -25,7 +25,7 @@ from pricelab.sources.versions import current_version, new_version, publish, sou
 from pricelab.sources.workspace import shared_dir
 
 SERIES_SCHEMA = "commodity string, state string, market string, ds date, y double, n_quotes long"
-BUCKET_BYTES = 256 << 20  # raw quotes behind one bucket; their series are far smaller
+BUCKET_BYTES = 16 << 20  # raw quotes behind one bucket, about two million of them
 BUCKETS = (8, 4096)
 
 
@@ -56,12 +56,16 @@ def price_store(spark: SparkSession, data_dir: str, keys: tuple[str, ...] = ("co
 
 def _build(spark: SparkSession, data_dir: str, path: str, keys: list[str], buckets: int) -> None:
     clean = C.clean_quotes(read_table(spark, data_dir, "price_quotes"), keys)
-    write_table(R.price_cells(C.modelling_rows(clean), keys), f"{path}/cells")
+    # One shuffle by market and day serves the cells and the medians. A task holds
+    # at least one day of a market, never all quotes of a hot one.
+    rows = C.modelling_rows(clean).select(*SERIES_KEYS, "price_date", "min_price", "max_price", "modal_price")
+    cells = R.price_cells(rows.repartition(*SERIES_KEYS, "price_date"), keys)
+    write_table(SR.mark_medians(cells, SERIES_KEYS), f"{path}/cells")
     cells = spark.read.parquet(f"{path}/cells")
     write_table(R.daily_from_cells(cells, keys), f"{path}/daily")
-    series = SR.series_from_cells(cells, SERIES_KEYS, partitions=buckets)
+    medians = cells.where("median_share > 0").repartition(buckets, *SERIES_KEYS)
     table = _bucketed(spark, f"{path}/series", buckets)
-    series.select(table.columns).write.insertInto(_table_name(f"{path}/series"))
+    SR.series_from_medians(medians, SERIES_KEYS).select(table.columns).write.insertInto(_table_name(f"{path}/series"))
 
 
 def _table_name(path: str) -> str:

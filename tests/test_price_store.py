@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from pricelab.operators.clean import clean_quotes
+from pricelab.operators.clean import clean_quotes, modelling_rows
 from pricelab.operators.profile import category_values, detect_date_columns
 from pricelab.plans import common, series
 from pricelab.plans.cleaning import clean_quotes_job
@@ -38,6 +38,12 @@ def test_bad_dates_stop_the_cleaning(spark, small_dir):
     assert clean_quotes(quotes.limit(0)).count() == 0
 
 
+def test_modelling_filter_stays_short(spark, small_dir):
+    clean = clean_quotes(spark.read.parquet(f"{small_dir}/price_quotes.parquet"))
+    plan = modelling_rows(clean)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("modal_price") < 40
+
+
 def test_clean_table_is_audited_as_stored(spark, small_dir, tmp_path):
     out = str(tmp_path / "clean")
     clean = clean_quotes_job(spark, small_dir, out)
