@@ -4,6 +4,8 @@ stored once, see ``price_store``."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,3 +58,13 @@ def all_series(spark: SparkSession, data_dir: str) -> DataFrame:
     none = F.lit(None).cast("string")
     national = national_series(spark, data_dir).select("commodity", none.alias("state"), none.alias("market"), "ds", "y")
     return market_series(spark, data_dir).select(*SERIES_KEYS, "ds", "y").unionByName(national)
+
+
+def per_series(spark: SparkSession, data_dir: str, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``work``, which treats every series on its own, done on :func:`all_series`.
+
+    It runs on the market series and on the national ones apart, since a union of
+    both would lose the buckets that spare the market series a shuffle."""
+    none = F.lit(None).cast("string")
+    national = national_series(spark, data_dir).select("commodity", none.alias("state"), none.alias("market"), "ds", "y")
+    return work(market_series(spark, data_dir).select(*SERIES_KEYS, "ds", "y")).unionByName(work(national))

@@ -42,7 +42,7 @@ def best_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest observed value of every market and national series."""
-    latest = SR.latest_values(common.all_series(spark, data_dir), K, ["y"])
+    latest = common.per_series(spark, data_dir, lambda s: SR.latest_values(s, K, ["y"]))
     return latest.select(*K, F.col("y").alias("current_price"))
 
 
@@ -134,12 +134,12 @@ def weekly_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backtest_sma(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moving-average candidate scored on an 80/20 split of every market and national series."""
-    return EV.backtest_sma(common.all_series(spark, data_dir), K)
+    return common.per_series(spark, data_dir, lambda s: EV.backtest_sma(s, K))
 
 
 def forecast_sma(spark: SparkSession, data_dir: str) -> DataFrame:
     """56-day flat moving-average path of every market and national series."""
-    return FC.forecast_sma(common.all_series(spark, data_dir), K)
+    return common.per_series(spark, data_dir, lambda s: FC.forecast_sma(s, K))
 
 
 def forecast_naive(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 
 from pricelab.operators.clean import clean_quotes, modelling_rows
 from pricelab.operators.profile import category_values, detect_date_columns
-from pricelab.plans import common, series
+from pricelab.plans import common, decisions, series
 from pricelab.plans.cleaning import clean_quotes_job
 from pricelab.plans.feed import LENIENT_DAILY_SCHEMA, refresh_daily
 from pricelab.sources.versions import current_version, publish
@@ -17,6 +17,10 @@ def test_series_windows_do_not_shuffle(spark, small_dir):
     assert "Bucketed: true" in plan and "Exchange" not in plan
 
 
+def test_forecasts_read_series_by_bucket(spark, small_dir):
+    assert "Bucketed: true" in decisions.forecast_sma(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_new_quotes_make_a_new_version(spark, small_dir, tmp_path):
     path = str(tmp_path / "price_quotes.parquet")
     quotes = spark.read.parquet(f"{small_dir}/price_quotes.parquet")
