@@ -155,17 +155,17 @@ def assign_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_card_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The serving card of every market and national series, written and read
-    back. The series are built from the raw quotes once and stored in the
-    job folder; every card part reads that table."""
+    back. The series it shows are stored beside it in the job folder."""
     out_dir = out_dir or job_dir(spark, "market_card")
     write_table(common.all_series(spark, data_dir), f"{out_dir}/series")
-    s = spark.read.parquet(f"{out_dir}/series")
     best = best_models(spark, data_dir)
     summary = DC.path_summary(DC.chosen_paths(_paths(spark, data_dir), best, K), K)
-    current = SR.latest_values(s, K, ["y"]).select(*K, F.col("y").alias("current_price"))
+    current = current_prices(spark, data_dir)
+    snapshot = common.per_series(spark, data_dir, lambda s: DC.series_snapshot(s, K))
+    tiers = common.per_series(spark, data_dir, lambda s: FC.assign_tiers(SR.gap_stats(s, K), K))
     decisions = DC.decision_table(DC.decision_inputs(_scores(spark, data_dir), best, summary, current, K),
                                   _policy(spark, data_dir), K)
-    card = DC.market_card(DC.series_snapshot(s, K), FC.assign_tiers(SR.gap_stats(s, K), K), decisions,
+    card = DC.market_card(snapshot, tiers, decisions,
                           summary, DC.forecast_plausibility(summary, current, K), _policy(spark, data_dir), K)
     write_table(card, f"{out_dir}/cards", order_by=K)
     return spark.read.parquet(f"{out_dir}/cards")
