@@ -65,7 +65,7 @@ def backtest_job(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Backtest every market and national series' tier candidates on an 80/20
     chronological split and store the scores (the shape of ``model_scores``)."""
     out_dir = out_dir or job_dir(spark, "backtest")
-    scores = FC.backtest(spark, common.all_series(spark, data_dir), K)
+    scores = common.per_series(spark, data_dir, lambda s: FC.backtest(spark, s, K))
     write_table(scores, f"{out_dir}/model_scores", order_by=[*K, "model"])
     return spark.read.parquet(f"{out_dir}/model_scores")
 
