@@ -86,9 +86,9 @@ def model_store_job(spark: SparkSession, data_dir: str, out_dir: str | None = No
     one row per series and candidate: family, training end, status and the
     fitted parameters. A failed fit is stored with its status, not raised."""
     out_dir = out_dir or job_dir(spark, "model_store")
-    s = FC.series_with_tiers(common.all_series(spark, data_dir), K)
-    ends = s.groupBy(*K).agg(F.max("ds").alias("train_end"))
-    paths = FC.fit_paths(spark, s, K, F.col("candidates"), 1)
+    paths = common.per_series(
+        spark, data_dir, lambda s: FC.fit_paths(spark, FC.series_with_tiers(s, K), K, F.col("candidates"), 1))
+    ends = common.per_series(spark, data_dir, lambda s: s.groupBy(*K).agg(F.max("ds").alias("train_end")))
     rows = paths.where(F.col("step").isNull() | (F.col("step") == 1))
     family = FC.family_of(F.col("model"))
     store = join_on_keys(rows, ends, K, "inner").select(
