@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelab.llm.common import packed, per_batch, staged, unpacked, with_known, words_of
+from pricelab.llm.common import MAX_BROADCAST, packed, per_batch, small_or_shuffled, staged, unpacked, with_known, words_of
 from pricelab.llm.slices import Prints, covered, least_in_reach, merged_spans, word_prints
 from pricelab.sources.tables import read_table
 
@@ -63,20 +63,25 @@ def later_spans(spark: SparkSession, keyed: DataFrame, length: int) -> DataFrame
     kept = per_batch(keyed, runs, "doc_id long, h int, first int, last int, short long, seen long, full array<long>")
     kept = staged(spark, with_known(kept, "short", known), "windows")
 
-    # One row for each surrounding of a short window, with the first document that has it.
-    around = staged(spark, kept.groupBy("short", "seen").agg(F.min("doc_id").alias("least")), "windows")
-    seen = around.select(F.col("seen").alias("s"), "least")
-    placed = kept.select("doc_id", "h", "first", "last", "seen").join(seen, F.col("seen") == F.col("s"))
-    whole = placed.where("doc_id > least").select("doc_id", "h", "first", "last")
+    # One row for each surrounding of a short window, with the first and the last document that has it.
+    around = staged(spark, kept.groupBy("seen").agg(
+        F.min("short").alias("k"), F.min("doc_id").alias("least"), F.max("doc_id").alias("most")), "windows")
+    seen = around.where("least < most").select(F.col("seen").alias("s"), "least")
+    whole = kept.select("doc_id", "h", "first", "last", "seen").join(
+        seen, (F.col("seen") == F.col("s")) & (F.col("doc_id") > F.col("least")), "left_semi").drop("seen")
 
     # First copies are compared window by window, where a short window has several surroundings.
-    several = around.groupBy(F.col("short").alias("k")).count().where("count > 1").select("k")
-    firsts = around.join(several, F.col("short") == F.col("k"), "left_semi").select(F.col("seen").alias("s"), "least")
-    opened = kept.join(firsts, (F.col("seen") == F.col("s")) & (F.col("doc_id") == F.col("least")), "left_semi")
+    several = around.groupBy(F.col("k").alias("key")).count().where("count > 1").select("key")
+    firsts = staged(spark, around.join(several, F.col("k") == F.col("key"), "left_semi").select(
+        F.col("seen").alias("s"), "least"), "windows")
+    opened = kept.join(small_or_shuffled(firsts, MAX_BROADCAST // 2),
+                       (F.col("seen") == F.col("s")) & (F.col("doc_id") == F.col("least")), "left_semi")
+    opened = staged(spark, opened.select("doc_id", "h", "first", "full"), "windows")
     single = opened.select("doc_id", "h", "first", F.posexplode("full").alias("i", "print"))
-    earliest = single.groupBy(F.col("print").alias("p")).agg(
-        F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("p", "a")
-    at_edges = single.join(earliest, (F.col("print") == F.col("p")) & (F.col("doc_id") > F.col("a")), "left_semi").select(
+    earliest = staged(spark, single.groupBy(F.col("print").alias("p")).agg(
+        F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("p", "a"), "windows")
+    at_edges = single.join(small_or_shuffled(earliest, MAX_BROADCAST // 2),
+                           (F.col("print") == F.col("p")) & (F.col("doc_id") > F.col("a")), "left_semi").select(
         "doc_id", "h", (F.col("first") + F.col("i")).alias("first")).select("doc_id", "h", "first", F.col("first").alias("last"))
     return merged_spans(whole.unionByName(at_edges))
 

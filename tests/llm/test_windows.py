@@ -43,3 +43,15 @@ def test_repeated_rows_null_ids_and_empty_table(spark):
     got = sorted((r.doc_id or 9, r.n_removed) for r in without_later_copies(spark, docs).collect())
     assert got == [(3, 0), (3, 0), (4, 20), (9, 20)]
     assert without_later_copies(spark, spark.createDataFrame([], schema)).count() == 0
+
+
+def test_single_windows_are_not_shuffled_to_their_first_copies(spark):
+    rows = [(i, " ".join(f"w{(i % 3) * 7 + k}" for k in range(40))) for i in range(9)]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        cut = without_later_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"))
+        plan = cut._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    shuffled = set(re.findall(r"Exchange hashpartitioning\((\w+)#", plan))
+    assert shuffled == {"doc_id", "seen", "s"}
