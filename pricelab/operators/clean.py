@@ -155,13 +155,15 @@ def checked_thresholds(raw: DataFrame, keys: list[str], q: float = 0.95, k: floa
     The same pass checks every quote date, whatever a later query reads or
     filters, and fails on one that is null or no month/day/year date.
     """
-    bad = F.when(F.try_to_date(F.col(date_col), "M/d/yyyy").isNull(), F.coalesce(date_col, F.lit("null")))
-    counted = (apply_zero_rules(raw).withColumn("_bad", bad).groupBy(*keys, "modal_price")
-               .agg(F.count(F.lit(1)).alias("_w"), F.max("_bad").alias("_bad")))
+    # Bad dates are only counted here: their texts would force a sort of all quotes.
+    bad = F.try_to_date(F.col(date_col), "M/d/yyyy").isNull()
+    counted = (apply_zero_rules(raw).groupBy(*keys, "modal_price")
+               .agg(F.count(F.lit(1)).alias("_w"), F.count_if(bad).alias("_bad")))
     found = sized_broadcast(counted.groupBy(*keys).agg(
-        F.percentile("modal_price", F.lit(q), F.col("_w")).alias("p95_modal"), F.max("_bad").alias("_bad")))
-    if wrong := found.where("_bad is not null").select("_bad").limit(1).collect():
-        raise ValueError(f"unparsable {date_col}: {wrong[0][0]}")
+        F.percentile("modal_price", F.lit(q), F.col("_w")).alias("p95_modal"), F.sum("_bad").alias("_bad")))
+    if found.where("_bad > 0").limit(1).collect():
+        wrong = raw.where(bad).agg(F.max(F.coalesce(date_col, F.lit("null")))).first()[0]
+        raise ValueError(f"unparsable {date_col}: {wrong}")
     return found.select(*keys, "p95_modal", (F.col("p95_modal") * F.lit(k)).alias("outlier_threshold"))
 
 

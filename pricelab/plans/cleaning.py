@@ -15,8 +15,11 @@ from pricelab.operators import clean as C
 from pricelab.operators import rollup as R
 from pricelab.plans import common
 from pricelab.sources.io import write_table
+from pricelab.sources.tables import table_path
+from pricelab.sources.versions import source_state
 from pricelab.sources.workspace import job_dir
 
+PART_BYTES = 4 << 20  # stored quotes that one task counts into price cells, about half a million
 EXPORT_ORDER = ["commodity", "price_date", "state", "market"]
 
 
@@ -84,12 +87,14 @@ def daily_rollup_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
     grade, flag and null modal, per commodity, reasons overlapping. Both come
     from one pass over the quotes: the clean quotes are counted into price
     cells tagged with the modelling filters and written as ``price_cells``.
-    Excluded quotes keep only their tags, so they collapse into a few cells
-    per commodity. The two outputs are then rolled up from that table.
+    Excluded quotes keep no prices, so they collapse into a few cells per
+    market and day. The two outputs are then rolled up from that table.
     """
     out_dir = out_dir or job_dir(spark, "daily_rollup")
     keys = common.NATIONAL_KEYS
-    write_table(tagged_cells(common.clean(spark, data_dir), keys), f"{out_dir}/price_cells")
+    _, size = source_state(spark, table_path(data_dir, "price_quotes"))
+    cells = tagged_cells(common.clean(spark, data_dir), keys, 1 + size // PART_BYTES)
+    write_table(cells, f"{out_dir}/price_cells")
     cells = spark.read.parquet(f"{out_dir}/price_cells")
     write_table(exclusions_from_cells(cells, keys), f"{out_dir}/modelling_exclusions")
     daily = R.daily_from_cells(cells.where(F.col("kept")), keys)
@@ -100,19 +105,23 @@ def daily_rollup_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
 FILTER_TAGS = ["non_faq", "flagged", "null_modal", "kept"]
 
 
-def tagged_cells(clean: DataFrame, keys: list[str], grade: str = C.BENCHMARK_GRADE) -> DataFrame:
+def tagged_cells(clean: DataFrame, keys: list[str], parts: int, grade: str = C.BENCHMARK_GRADE) -> DataFrame:
     """Price cells of the clean quotes, keyed also by the modelling filters
     each quote fails (``non_faq``, ``flagged``, ``null_modal``) and by
-    ``kept``. Only kept quotes keep their date, place and prices."""
+    ``kept``. Only kept quotes keep their prices.
+
+    Few quotes share a cell, so counting them where they are read would hold most
+    of a task's quotes in memory. They are first spread over ``parts`` tasks by
+    market and day."""
     tags = clean.select(
         *keys, "price_date", "state", "market", "modal_price", "min_price", "max_price",
         (~F.coalesce(F.col("grade") == grade, F.lit(False))).alias("non_faq"),
         F.col("flagged_price_outlier").alias("flagged"),
         F.col("modal_price").isNull().alias("null_modal"))
     tags = tags.withColumn("kept", ~F.col("non_faq") & ~F.col("flagged") & ~F.col("null_modal"))
-    detail = ["price_date", "state", "market", "modal_price", "min_price", "max_price"]
-    tags = tags.select(*keys, *FILTER_TAGS, *[F.when(F.col("kept"), F.col(c)).alias(c) for c in detail])
-    return R.price_cells(tags, [*keys, *FILTER_TAGS])
+    place, prices = ["price_date", "state", "market"], ["modal_price", "min_price", "max_price"]
+    tags = tags.select(*keys, *place, *FILTER_TAGS, *[F.when(F.col("kept"), F.col(c)).alias(c) for c in prices])
+    return R.price_cells(tags.repartition(parts, *keys, *place), [*keys, *FILTER_TAGS])
 
 
 def exclusions_from_cells(cells: DataFrame, keys: list[str]) -> DataFrame:

@@ -9,6 +9,8 @@ import pandas as pd
 
 from pricelab.operators import rollup as R
 from pricelab.operators import series as SR
+from pricelab.plans.cleaning import tagged_cells
+from pyspark.sql import functions as F
 
 SCHEMA = ("commodity string, price_date date, state string, market string, "
           "min_price double, max_price double, modal_price double")
@@ -69,3 +71,12 @@ def test_market_series_matches_plain_median(spark):
     assert len(merged) == len(got) == len(want)
     assert (merged.y - merged["median"]).abs().max() < 1e-9
     assert (merged.n_quotes == merged["count"]).all()
+
+
+def test_quotes_are_spread_before_they_are_counted_into_cells(spark):
+    clean = spark.createDataFrame(_quotes(), SCHEMA).withColumns(
+        {"grade": F.lit("FAQ"), "flagged_price_outlier": F.col("modal_price") > 1100})
+    cells = tagged_cells(clean, ["commodity"], 4)
+    plan = cells._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan[plan.index("Exchange"):]
+    assert cells.agg(F.sum("quotes")).first()[0] == clean.count()
