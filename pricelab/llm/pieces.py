@@ -1,158 +1,200 @@
-"""SentencePiece encoding and decoding as joins with the piece table.
+"""SentencePiece encoding and decoding with the piece table in every task.
 
-Every distinct word becomes a lattice: its substrings are joined to the pieces,
-the matches are grouped by word, and a fold over them keeps the path to each
-position (Viterbi).
+Every new word becomes a lattice: its substrings are matched with the pieces, and
+for each place of the word the path that leads there is kept (Viterbi). The paths
+of many words grow in step, as NumPy arrays.
 
 The model was trained by merges, and its scores are the order of the merges, so
 their sum says nothing. A path is right when merging the characters of any two
-neighbouring pieces would leave just these two. That takes a look at the merges
-that would cross the border between them, and these are edges of the lattice. One
-path to each position passes, and it has the ids that the sentencepiece library
-gives.
+neighbouring pieces would leave just these two. To see that, the merges that made
+both are undone from the last to the first: none that crosses the border between
+them may have come earlier. One path to each place passes, and it has the ids that
+the sentencepiece library gives.
 
 A text is cut into words only where a piece ends, so the paths of the words make
-up the path of the whole text.
-
-Texts are handled in blocks that number their distinct words, so that the join
-with the encoded words sends one row for each word of a block, not one for each
-place where it stands.
+up the path of the whole text. Each worker process keeps the ids of words it has
+met, so no row is shuffled or stored on the way.
 """
 
 from __future__ import annotations
 
 import os
 import re
-import uuid
 from functools import lru_cache
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelab.llm.common import id_and_text, per_batch, staged
+from pricelab.llm.common import id_and_text, per_batch
+from pricelab.llm.encoding import MAX_CACHED
 from pricelab.sources.tables import read_table
 
 SPACE = "▁"
 MAX_WORD = 48  # longer words are cut into the pieces of their path
 WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 NEVER = float("inf")
-# The symbols that touch one end of a piece while it is merged: their length, and
-# the merges that make them and use them up.
-ENDS = "array<struct<n int, made double, gone double>>"
-PIECES = pa.schema([("piece", pa.string()), ("id", pa.int32()), ("rank", pa.float64()), ("bytes", pa.string())] + [
-    (side, pa.list_(pa.struct([("n", pa.int32()), ("made", pa.float64()), ("gone", pa.float64())])))
-    for side in ("before", "after")])
-BLOCK_BYTES = 8 << 20  # text that shares one numbering of words
-WORDS_PER_TASK = 50_000  # a word has up to a few hundred substrings
-
-
-def merge_ends(piece: str, ranks: dict[str, float]) -> tuple[list, list] | None:
-    """What touches the left and the right end of ``piece`` while its characters
-    are merged, lowest rank first, as in ``ENDS``. None if they end up otherwise."""
-    parts, made = list(piece), [-1.0] * len(piece)
-    left, right = [], []
-    while len(parts) > 1:
-        rank, i = min((ranks.get(parts[i] + parts[i + 1], NEVER), i) for i in range(len(parts) - 1))
-        if rank == NEVER:
-            return None
-        if i == 0:
-            left.append((len(parts[0]), made[0], rank))
-        if i + 2 == len(parts):
-            right.append((len(parts[-1]), made[-1], rank))
-        parts[i:i + 2], made[i:i + 2] = [parts[i] + parts[i + 1]], [rank]
-    whole = (len(piece), made[0], NEVER)
-    return [*left, whole], [*right, whole]
+PIECES = "piece string, id int, rank double, bytes string"
 
 
 def piece_table(spark: SparkSession, model: str) -> DataFrame:
-    """``piece``, ``id``, ``rank`` and ``bytes`` (hexadecimal) of a model file, and
-    the ``before`` and ``after`` ends of each piece.
+    """``piece``, ``id``, ``rank`` and ``bytes`` (hexadecimal) of a model file.
 
     ``rank`` is the place of a piece in the order of merges. Pieces that stand for
     one byte have no ``piece`` to match. Control and unknown pieces are left out.
     """
     m = sentencepiece.SentencePieceProcessor(model_file=model)
-    ids = [i for i in range(m.get_piece_size()) if not (m.is_control(i) or m.is_unknown(i) or m.is_unused(i))]
-    ranks = {m.id_to_piece(i): -float(m.get_score(i)) for i in ids if not m.is_byte(i)}
     rows = []
-    for i in ids:
+    for i in range(m.get_piece_size()):
         piece = m.id_to_piece(i)
         if m.is_byte(i):
-            rows.append((None, i, None, piece[3:5], None, None))
-        else:
-            before, after = merge_ends(piece, ranks) or (None, None)
-            rows.append((piece, i, ranks[piece], piece.replace(SPACE, " ").encode().hex().upper(), before, after))
-    return spark.createDataFrame(pa.table(list(map(list, zip(*rows))), schema=PIECES))
+            rows.append((None, i, None, piece[3:5]))
+        elif not (m.is_control(i) or m.is_unknown(i) or m.is_unused(i)):
+            rows.append((piece, i, -float(m.get_score(i)), piece.replace(SPACE, " ").encode().hex().upper()))
+    return spark.createDataFrame(rows, PIECES)
+
+
+def halves(piece: str, ranks: dict[str, float]) -> tuple[str, str] | None:
+    """The two parts that are merged last when the characters of ``piece`` are
+    merged. None if they end up otherwise."""
+    parts = list(piece)
+    while len(parts) > 2:
+        rank, i = min((ranks.get(parts[i] + parts[i + 1], NEVER), i) for i in range(len(parts) - 1))
+        if rank == NEVER:
+            return None
+        parts[i:i + 2] = [parts[i] + parts[i + 1]]
+    return parts[0], parts[1]
+
+
+class Lookup:
+    """Values of many integer keys at once, -1 for a key that is not there."""
+
+    BITS = 21
+
+    def __init__(self, items: dict[int, int]):
+        self.keys = np.array(sorted(items), np.int64)
+        self.values = np.array([items[k] for k in self.keys.tolist()], np.int64)
+        # Most keys asked for are not there, and this table tells so for nearly all.
+        self.taken = np.zeros(1 << self.BITS, bool)
+        self.taken[self._slots(self.keys)] = True
 
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self.BITS)
 
-def _byte_ids(pieces: DataFrame) -> Column:
-    """Ids of the 256 byte pieces as one array, by value."""
-    found = {int(r.bytes, 16): r.id for r in pieces.where("piece is null").collect()}
-    return F.array(*[F.lit(found[b]) for b in range(256)])
+    def __call__(self, keys: np.ndarray) -> np.ndarray:
+        found = np.full(len(keys), -1)
+        maybe = np.flatnonzero(self.taken[self._slots(keys)])
+        asked = keys[maybe]
+        at = np.minimum(np.searchsorted(self.keys, asked), len(self.keys) - 1)
+        same = self.keys[at] == asked
+        found[maybe[same]] = self.values[at[same]]
+        return found
 
 
-def encode_words(words: DataFrame, pieces: DataFrame) -> DataFrame:
-    """``word`` and its ``ids`` for a table that holds each ``word`` once.
+class Lattice:
+    """The pieces as arrays, to find the paths of many words in step.
 
-    A character without a piece becomes its UTF-8 bytes.
+    Symbol 0 stands for all characters that are in no piece. The other characters
+    come next, then the longer pieces.
     """
-    # A piece that its own characters do not merge into never comes up.
-    known = pieces.where("before is not null").drop("bytes")
-    longest = int(known.agg(F.max(F.length("piece"))).first()[0] or 1)
-    byte_ids = _byte_ids(pieces)
-    starts = words.select("word", F.explode(F.sequence(F.lit(1), F.length("word"))).alias("start"))
-    parts = starts.select("word", "start", F.explode(F.sequence(
-        F.lit(1), F.least(F.lit(longest), F.length("word") - F.col("start") + 1))).alias("n"))
-    parts = parts.withColumn("part", F.col("word").substr(F.col("start"), F.col("n")))
-    edges = parts.join(F.broadcast(known), F.col("part") == F.col("piece"), "left").where("piece is not null or n = 1")
-    alone = F.array(F.struct(F.lit(1).alias("n"), F.lit(-1.0).alias("made"), F.lit(NEVER).alias("gone")))
-    edge = F.struct((F.col("start") + F.col("n")).alias("end"), "start", "id", F.coalesce("rank", F.lit(NEVER)).alias("rank"),
-                    F.coalesce("before", alone).alias("before"), F.coalesce("after", alone).alias("after"))
-    lattice = edges.groupBy("word").agg(F.array_sort(F.collect_list(edge)).alias("edges"))
-    place = lambda start, end: start * (MAX_WORD + 2) + end
-
-    def crossed(ranks: Column, last: Column, e: Column) -> Column:
-        """Whether a merge across the start of ``e`` comes before those that make
-        ``last`` and ``e`` whole. Of equal merges the left one comes first."""
-
-        def first(a: Column, b: Column) -> Column:
-            over = F.coalesce(F.try_element_at(ranks, place(e.start - a.n, e.start + b.n)), F.lit(NEVER))
-            when = F.greatest(over, a.made, b.made)
-            return (when < a.gone) & (when <= b.gone)
-
-        return F.exists(last.after, lambda a: F.exists(e.before, lambda b: first(a, b)))
-
-    # best[j]: the last edge of the path to position j. Edges come by their end.
-    begin = F.array(F.struct(F.lit(1).alias("end"), F.lit(0).alias("start"), F.lit(None).cast("int").alias("id"),
-                             F.lit(0.0).alias("rank"), F.array().cast(ENDS).alias("before"),
-                             F.array().cast(ENDS).alias("after")))
-
-    def path(ranks: Column) -> Column:
-        reach = lambda best, e: F.when((F.size(best) < e.end) & ~crossed(ranks, best[e.start - 1], e),
-                                       F.concat(best, F.array(e))).otherwise(best)
-        return F.aggregate("edges", begin, reach)
-
-    # The rank of the piece between two places of the word. As the only item of an
-    # array it is worked out once for a word, not at every look.
-    ranks = F.map_from_entries(F.transform("edges", lambda e: F.struct(place(e.start, e.end), e["rank"])))
-    best = lattice.select("word", F.transform(F.array(ranks), path)[0].alias("best"))
-
-    def spelled(at: Column) -> Column:
-        raw = F.encode(F.col("word").substr(at, F.lit(1)), "UTF-8")
-        return F.transform(F.sequence(F.lit(1), F.octet_length(raw)), lambda i: F.element_at(
-            byte_ids, F.conv(F.hex(F.substring(raw, i, F.lit(1))), 16, 10).cast("int") + 1))
-
-    def back(path: Column, end: Column) -> Column:
-        last = F.element_at("best", end)
-        ids = F.when(last.id.isNull(), spelled(last.start)).otherwise(F.array(last.id))
-        return F.when(path.at == end, F.struct(last.start.alias("at"), F.concat(ids, path.ids).alias("ids"))).otherwise(path)
-
-    done = F.struct((F.length("word") + 1).alias("at"), F.array().cast("array<int>").alias("ids"))
-    return best.select("word", F.aggregate(F.sequence(F.length("word") + 1, F.lit(2), F.lit(-1)), done, back).ids.alias("ids"))
+
+    def __init__(self, ids: dict[str, int], ranks: dict[str, float], byte_ids: list[int]):
+        made = {p: h for p in ranks if len(p) > 1 and (h := halves(p, ranks))}
+        # A piece that its own characters do not merge into never comes up.
+        symbols = ["", *sorted(set("".join(ranks))), *sorted(made, key=ranks.get)]
+        number = {s: i for i, s in enumerate(symbols)}
+        order = {r: i for i, r in enumerate(sorted({ranks[p] for p in made}), 1)}
+        self.time = np.array([order[ranks[s]] if s in made else 0 for s in symbols])
+        self.head, self.tail = (np.array([number[made[s][side]] if s in made else 0 for s in symbols]) for side in (0, 1))
+        #: Undoing merges by their order needs parts that were made before the whole.
+        self.ordered = bool((np.maximum(self.time[self.head], self.time[self.tail]) <= self.time).all())
+        self.length = np.array([max(len(s), 1) for s in symbols])
+        self.ids = np.array([ids.get(s, -1) for s in symbols])
+        self.byte_ids = np.array(byte_ids)
+        self.shorter = np.array([next((number[s[i:]] for i in range(1, len(s)) if s[i:] in number), 0) for s in symbols])
+        self.pairs = Lookup({number[s[:i]] * len(symbols) + number[s[i:]]: number[s] for s in made
+                             for i in range(1, len(s)) if s[:i] in number and s[i:] in number})
+        nodes, steps = {"": 0}, {}
+        for s in symbols[1:]:
+            for i in range(1, len(s) + 1):
+                if s[:i] not in nodes:
+                    steps[nodes[s[:i - 1]] << 21 | ord(s[i - 1])] = nodes[s[:i]] = len(nodes)
+        self.steps, self.symbol = Lookup(steps), np.array([number.get(s, -1) for s in nodes])
+
+    def stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether merging the characters of both symbols leaves just these two."""
+        apart, at, limit = np.ones(len(left), bool), np.arange(len(left)), np.full(len(left), 4 * len(self.time))
+        while len(at):
+            across = self.pairs(left * len(self.time) + right)
+            crossed = (across >= 0) & (2 * self.time[across] < limit)
+            apart[at[crossed]] = False
+            a, b = self.time[left], self.time[right]
+            more = np.flatnonzero(~crossed & (a + b > 0))
+            at, left, right, a, b = at[more], left[more], right[more], a[more], b[more]
+            # Of equal merges the left one comes first, so the right one is undone first.
+            undo = a > b
+            limit = np.where(undo, 2 * a, 2 * b + 1)
+            left, right = np.where(undo, self.tail[left], left), np.where(undo, right, self.head[right])
+        return apart
+
+    def longest(self, codes: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        """The longest symbol that ends at each character and starts in its word."""
+        found, start, node = np.zeros(len(codes), np.int64), np.arange(len(codes)), np.zeros(len(codes), np.int64)
+        end = start
+        while len(start):
+            node = self.steps(node << 21 | codes[end])
+            symbol = np.where(node < 0, -1, self.symbol[node])
+            hit = symbol >= 0
+            # Later rounds start further ahead, so the longest symbol stays.
+            found[end[hit]] = symbol[hit]
+            more = np.flatnonzero((node >= 0) & (end + 1 < stop[start]))
+            start, node, end = start[more], node[more], end[more] + 1
+        return found
+
+    def encode(self, words: list[str]) -> list[bytes]:
+        """Ids of each word as little-endian 32-bit integers. A character without
+        a piece becomes its UTF-8 bytes."""
+        words_by_size = np.argsort([-len(w) for w in words], kind="stable")
+        size = np.array([len(w) for w in words], np.int64)
+        codes = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64)
+        begin = np.cumsum(size) - size
+        last = self.longest(codes, np.repeat(begin + size, size))
+        first, sizes = begin[words_by_size], size[words_by_size]
+        for place in range(1, int(sizes[0]) if len(sizes) else 0):
+            # ``last`` holds the last piece of the path to each place before this one.
+            low = first[:np.searchsorted(-sizes, -place)]
+            end = low + place
+            while len(end):
+                start = end - self.length[last[end]]
+                inner = np.flatnonzero(start >= low)
+                end, low = end[inner], low[inner]
+                wrong = np.flatnonzero(~self.stay_apart(last[start[inner]], last[end]))
+                end, low = end[wrong], low[wrong]
+                last[end] = self.shorter[last[end]]
+        ends, on_path = begin + size - 1, np.zeros(len(codes), bool)
+        low = begin
+        while len(ends):
+            on_path[ends] = True
+            ends = ends - self.length[last[ends]]
+            more = np.flatnonzero(ends >= low)
+            ends, low = ends[more], low[more]
+        path = np.flatnonzero(on_path)
+        ids = self.ids[last[path]]
+        spelled, count = path[ids < 0], np.ones(len(path), np.int64)
+        if len(spelled):
+            c = codes[spelled]
+            count[ids < 0] = 1 + (c > 0x7F) + (c > 0x7FF) + (c > 0xFFFF)
+            ids = np.repeat(ids, count)
+            raw = c.astype("<u4").tobytes().decode("utf-32-le", "surrogatepass").encode("utf-8", "surrogatepass")
+            ids[ids < 0] = self.byte_ids[np.frombuffer(raw, np.uint8)]
+        before = np.concatenate(([0], np.cumsum(count)))
+        cuts = 4 * before[np.searchsorted(path, np.append(begin, len(codes)))]
+        flat, cuts = ids.astype("<i4").tobytes(), cuts.tolist()
+        return [flat[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
 
 
 class WordCutter:
@@ -173,7 +215,7 @@ class WordCutter:
         words = WORDS.findall(text) if self.spaces_lead else [text]
         if max(map(len, words)) <= MAX_WORD:
             return words
-        return [part for word in words for part in (self._path(word) if len(word) > MAX_WORD else (word,))]
+        return [part for word in words for part in (self.path(word) if len(word) > MAX_WORD else (word,))]
 
     def stay_apart(self, left: str, right: str) -> bool:
         """Whether merging the characters of both gives ``left`` and ``right``."""
@@ -185,7 +227,7 @@ class WordCutter:
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
         return parts == ([left, right] if left else [right])
 
-    def _path(self, word: str) -> list[str]:
+    def path(self, word: str) -> list[str]:
         stay_apart = lru_cache(1 << 16)(self.stay_apart)
         last = [""]  # the last piece of the path to each place
         for end in range(1, len(word) + 1):
@@ -201,58 +243,41 @@ class WordCutter:
         return parts[::-1]
 
 
-class _Numbers(dict):
-    """Numbers words in the order in which they are first looked up."""
-
-    def __init__(self):
-        self.fresh: list[str] = []
-
-    def __missing__(self, word: str) -> int:
-        number = self[word] = len(self)
-        self.fresh.append(word)
-        return number
-
-
-class WordNumbering:
-    """Replaces texts by the numbers of their words in a block of texts.
-
-    ``fresh`` lists the words that the block has not had before a row, and
-    ``first`` is the number of the first of them.
-    """
-
-    SCHEMA = "doc_id long, block long, words array<int>, first int, fresh array<string>"
-
-    def __init__(self, cut: WordCutter):
-        self.cut, self.size = cut, BLOCK_BYTES
-
-    def __call__(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        if self.size >= BLOCK_BYTES:
-            self.block, self.numbers, self.size = uuid.uuid4().int >> 65, _Numbers(), 0
-        self.size += batch.nbytes
-        words, first, fresh = [], [], []
-        for text in batch.column(1).to_pylist():
-            first.append(len(self.numbers))
-            cut = self.cut(f" {text}".replace(" ", SPACE)) if text else []
-            words.append(np.fromiter(map(self.numbers.__getitem__, cut), np.int32, len(cut)))
-            fresh.append(self.numbers.fresh)
-            self.numbers.fresh = []
-        ends = np.cumsum([0, *map(len, words)])
-        return pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(np.full(len(words), self.block)),
-             pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(words))),
-             pa.array(first, pa.int32()), pa.array(fresh, pa.list_(pa.string()))],
-            ["doc_id", "block", "words", "first", "fresh"])
-
-
-def _look_up(texts: pa.Table, found: pa.Table) -> pa.Table:
-    """Ids of the texts of one block, whose words are all in ``found``."""
-    order = np.argsort(found["number"].to_numpy())
-    words, ids = texts["words"].combine_chunks(), found["ids"].combine_chunks().take(pa.array(order))
-    parts = ids.take(words.flatten())
-    ends = np.concatenate(([0], np.cumsum(parts.value_lengths().to_numpy(zero_copy_only=False))))
-    cuts = np.concatenate(([0], np.cumsum(words.value_lengths().to_numpy(zero_copy_only=False))))
-    whole = pa.ListArray.from_arrays(pa.array(ends[cuts], pa.int32()), parts.flatten())
-    return pa.table([texts["doc_id"], whole], ["doc_id", "ids"])
+class PieceEncoder:
+    """Encodes texts, each new word once."""
+
+    def __init__(self, pieces: list):
+        ranks = {r.piece: r.rank for r in pieces if r.piece is not None}
+        byte_ids = {int(r.bytes, 16): r.id for r in pieces if r.piece is None}
+        self.cut = WordCutter(ranks)
+        self.lattice = Lattice({r.piece: r.id for r in pieces if r.piece is not None}, ranks, [byte_ids[b] for b in range(256)])
+        self.known: dict[str, bytes] = {}
+
+    def words(self, text: str) -> list[str]:
+        """The words of a text, each without the space that it starts with."""
+        if not text:
+            return []
+        if not self.cut.spaces_lead:
+            return [text.replace(" ", SPACE)]
+        if "  " in text or SPACE in text or text[0] == " " or text[-1] == " ":
+            return [w[1:] for w in WORDS.findall(f" {text}".replace(" ", SPACE))]
+        return text.split(" ")
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text as little-endian 32-bit integers."""
+        if len(self.known) > MAX_CACHED:
+            self.known.clear()
+        words = [self.words(t) for t in texts]
+        new = list(set().union(*words).difference(self.known))
+        whole = MAX_WORD if self.lattice.ordered else 0
+        parts = [(SPACE + w,) if len(w) < whole else self.cut.path(SPACE + w) for w in new]
+        ids = iter(self.lattice.encode(list(chain.from_iterable(parts))))
+        self.known.update((w, b"".join(islice(ids, len(p)))) for w, p in zip(new, parts))
+        found = [b"".join(map(self.known.__getitem__, w)) for w in words]
+        for word in new:
+            if len(word) >= MAX_WORD:  # seldom met again, and of any length
+                del self.known[word]
+        return found
 
 
 def encode(spark: SparkSession, docs: DataFrame, pieces: DataFrame, id_col: str = "doc_id",
@@ -260,18 +285,17 @@ def encode(spark: SparkSession, docs: DataFrame, pieces: DataFrame, id_col: str
     """``doc_id`` and ``ids`` for every input row; no ids for a null or empty text.
 
     A text gets a space in front, and every word keeps the spaces before it.
-    Words are encoded once however often they occur.
     """
-    numbering = WordNumbering(WordCutter({r.piece: r.rank for r in pieces.where("piece is not null").select("piece", "rank").collect()}))
-    texts = staged(spark, per_batch(id_and_text(docs, id_col, text_col), numbering, WordNumbering.SCHEMA), "pieces")
-    used = texts.select("block", "first", F.posexplode("fresh").alias("i", "word")).select(
-        F.col("block").alias("of_block"), (F.col("first") + F.col("i")).alias("number"), "word")
-    words = staged(spark, used.select("word").distinct(), "pieces")
-    spread = words.repartition(1 + words.count() // WORDS_PER_TASK, "word")
-    encoded = staged(spark, encode_words(spread, pieces), "pieces")
-    found = used.join(encoded, "word").select("of_block", "number", "ids")
-    return texts.select("block", "doc_id", "words").groupBy("block").cogroup(found.groupBy("of_block")).applyInArrow(
-        _look_up, "doc_id long, ids array<int>")
+    # A worker process keeps a broadcast value, and with it the known words, from task to task.
+    encoder = spark.sparkContext.broadcast(PieceEncoder(pieces.collect()))
+
+    def make(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found = encoder.value.encode(batch.column(1).to_pylist())
+        ends = np.cumsum([0, *(len(x) // 4 for x in found)])
+        ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
+        return pa.RecordBatch.from_arrays([batch.column(0), ids], ["doc_id", "ids"])
+
+    return per_batch(id_and_text(docs, id_col, text_col), make, "doc_id long, ids array<int>")
 
 
 class Spelling:

@@ -1,9 +1,12 @@
 import os
+import random
 
+import numpy as np
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from pricelab.llm.pieces import NEVER, SPACE, WordCutter, decode, document_pieces, encode, piece_table
+from pricelab.llm.pieces import NEVER, SPACE, PieceEncoder, WordCutter, decode, document_pieces, encode, piece_table
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
@@ -46,6 +49,35 @@ def test_long_words_are_cut_at_ends_of_pieces():
             assert [part for w in words for part in merged(w, ranks)] == merged(text, ranks)
 
 
+def test_made_up_words_have_the_ids_of_the_library(spark):
+    rng = random.Random(7)
+    texts = ["".join(rng.choice("  aeinrst.,é東▁👩") for _ in range(rng.randint(0, 60))) for _ in range(5000)]
+    library = SentencePieceProcessor(model_file=MODEL)
+    encoder = PieceEncoder(piece_table(spark, MODEL).collect())
+    assert [np.frombuffer(ids, "<i4").tolist() for ids in encoder.encode(texts)] == library.encode(texts)
+
+
+def test_any_order_of_merges():
+    """Made-up pieces, some of which are merged before their parts."""
+    rng = random.Random(3)
+    texts = ["".join(rng.choice("aab c") for _ in range(rng.randint(1, 70))) for _ in range(300)]
+    for _ in range(10):
+        longer = {"".join(rng.choice("abc") for _ in range(rng.randint(2, 4))) for _ in range(12)}
+        ranks = dict(zip([*sorted(longer), f"{SPACE}a", "a", "b", "c", SPACE], rng.sample(range(99), len(longer) + 5)))
+        names = {i: p for i, p in enumerate(ranks, 256)}
+        encoder = PieceEncoder([Row(piece=None, id=b, rank=None, bytes=f"{b:02X}") for b in range(256)]
+                               + [Row(piece=p, id=i, rank=float(ranks[p]), bytes="") for i, p in names.items()])
+        found = [[names[i] for i in np.frombuffer(ids, "<i4").tolist()] for ids in encoder.encode(texts)]
+        assert found == [merged(f" {t}".replace(" ", SPACE), ranks) for t in texts]
+
+
+def test_no_row_is_shuffled(spark):
+    pieces = piece_table(spark, MODEL)
+    docs = spark.createDataFrame([(1, "some words")], "doc_id long, text string")
+    plan = decode(encode(spark, docs, pieces), pieces)._jdf.queryExecution().toString()
+    assert "MapInArrow" in plan and "Exchange" not in plan
+
+
 def test_round_trip(spark):
     texts = ["The quick  brown\tfox.\nJumps ", " leading", "größe 東京 👩‍👩‍👧 ok", "y" * 500, None, "", " ", "same", "same", "é"]
     docs = spark.createDataFrame([(i, t, [1]) for i, t in enumerate(texts)], "doc_id long, text string, ids array<int>")
