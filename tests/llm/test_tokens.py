@@ -1,10 +1,12 @@
+import random
 import zlib
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from pricelab.llm.encoding import encoder, tokenizer_file
+from pricelab.llm import encoding
+from pricelab.llm.encoding import TextEncoder, encoder, tokenizer_file
 from pricelab.llm.packing import binary_lengths, token_pieces
 from pricelab.llm.token_files import read_tokens, with_checksums, write_tokens
 
@@ -24,6 +26,18 @@ def test_words_are_encoded_as_in_the_whole_text(name):
     assert [np.frombuffer(x, "<u4").tolist() for x in got] == [ids[:-1] for ids in plain_ids(name, 0)]
 
 
+@pytest.mark.parametrize("name, by_line", [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
+def test_new_words_of_byte_vocabularies_go_to_the_library_as_lines(name, by_line, monkeypatch):
+    monkeypatch.setattr(encoding, "MAX_CACHED", 500)  # words are forgotten on the way
+    rng = random.Random(5)
+    texts = ["".join(rng.choice("aeinst  \n\r\té'1.,") for _ in range(rng.randint(0, 80))) for _ in range(600)]
+    found = TextEncoder(tokenizer_file(name))
+    assert found.by_line == by_line
+    library = Tokenizer.from_file(tokenizer_file(name))
+    got = [np.frombuffer(ids, "<u4").tolist() for i in range(0, 600, 50) for ids in found.encode(texts[i:i + 50])]
+    assert got == [library.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_token_files_round_trip_and_prune(spark, tmp_path):
     rows = [(100 - i, t, "x") for i, t in enumerate(TEXTS)]
     path = str(tmp_path / "tokens")
